@@ -31,6 +31,7 @@ def running_totals(
     buckets: int = 64,
     inclusive: bool = True,
     suffix: str = "_cum",
+    tiebreak: str | None = None,
 ) -> DataFrame:
     """Add ``<value><suffix>`` = sum of ``value`` over rows of the group whose key is
     at or before this row's key in the chosen order (``inclusive``) or strictly before.
@@ -44,9 +45,11 @@ def running_totals(
     bucket = F.size(F.filter("_edges", lambda e: e <= F.col(key)))
     keyed = keyed.withColumn("_bucket", (-bucket if descending else bucket)).drop("_edges")
 
-    ordering = F.col(key).desc() if descending else F.col(key).asc()
+    ordering = [F.col(key).desc() if descending else F.col(key).asc()]
+    if tiebreak:
+        ordering.append(F.col(tiebreak).desc() if descending else F.col(tiebreak).asc())
     frame_end = Window.currentRow if inclusive else -1
-    local = Window.partitionBy(*group, "_bucket").orderBy(ordering).rowsBetween(
+    local = Window.partitionBy(*group, "_bucket").orderBy(*ordering).rowsBetween(
         Window.unboundedPreceding, frame_end
     )
     with_local = keyed.select(
