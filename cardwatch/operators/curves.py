@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.scalars import FALSE_POSITIVE_COST, f1_score, ratio_or_zero
 from cardwatch.operators.prefix import running_totals
+from cardwatch.session import materialize
 
 MONEY = "decimal(38,6)"
 INF = float("inf")
@@ -175,7 +176,8 @@ def pr_curve_of(curve: DataFrame, group: list[str]) -> DataFrame:
 
 def evaluation_of(scored: DataFrame, group: list[str], fp_cost: float = FALSE_POSITIVE_COST) -> DataFrame:
     """Sizes, AUCs, best-cost and best-F1 points, flag-nothing cost and saving per group."""
-    curve = cost_curve_of(scored, group, fp_cost)
+    spark = scored.sparkSession
+    curve = materialize(spark, cost_curve_of(scored, group, fp_cost), "curve")
     sizes = curve.where(F.col("threshold") == F.lit(INF)).select(
         *group, (F.col("P") + F.col("N")).alias("n"), F.col("P").alias("n_fraud"),
         F.col("cost").alias("flag_nothing_cost"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions import scalars as S
 from cardwatch.operators import curves as C
 from cardwatch.plans.features import FEATURES_SQL, features, with_split
+from cardwatch.session import materialize
 from cardwatch.sources.tables import read_table
 
 GROUP = ["version", "split"]
@@ -132,16 +133,16 @@ def amount_rule_points(split_rows: DataFrame) -> DataFrame:
 
 def amount_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag when amount >= X, X learnt on validation, measured on all test rows."""
-    pts = amount_rule_points(split_features(spark, data_dir))
+    pts = amount_rule_points(materialize(spark, split_features(spark, data_dir), "split_rows"))
     return pts.select("threshold", "tp", "fp", "fn", "alerts", "recall", "precision", "total_cost")
 
 
 def final_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Champion on test at its threshold against hindsight, flag-nothing and the amount rule."""
-    split_rows = split_features(spark, data_dir)
+    split_rows = materialize(spark, split_features(spark, data_dir), "split_rows")
     champ = champion(spark, data_dir).select("version", "threshold")
     test = scored_sets_from(scores(spark, data_dir), split_rows).where(F.col("split") == "test")
-    test = test.join(champ.select("version"), "version")
+    test = materialize(spark, test.join(champ.select("version"), "version"), "final_test")
     cols = ["strategy", "threshold", "tp", "fp", "fn", "alerts", "precision", "recall", "total_cost"]
     model = C.operating_points(test.join(champ, "version"), ["version"]).withColumn("strategy", F.lit("model"))
     hind_t = C.best_cost_of(C.cost_curve_of(test, ["version"]), ["version"]).select("version", "threshold")

@@ -59,3 +59,15 @@ def shared_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, never reused folder for one run of ``job`` below the shared root."""
     return os.path.join(shared_root(spark), "cardwatch", job, uuid.uuid4().hex)
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` as Parquet below the shared root and read it back.
+
+    Cuts the lineage of a plan that several later branches reuse (each branch
+    would otherwise recompute it), and survives the loss of executors because
+    the files live in shared storage.
+    """
+    path = run_dir(spark, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
