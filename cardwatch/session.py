@@ -71,3 +71,4 @@ def materialize(spark: SparkSession, df, name: str):
     path = run_dir(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
+
