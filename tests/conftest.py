@@ -65,6 +65,12 @@ def sql_frame(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _same(a, b, rel=1e-9, abs_=1e-9) -> bool:
+    if hasattr(a, "asDict"):
+        a = a.asDict(recursive=True)
+    if hasattr(b, "asDict"):
+        b = b.asDict(recursive=True)
+    if isinstance(a, dict) and isinstance(b, dict):
+        return a.keys() == b.keys() and all(_same(a[k], b[k], rel, abs_) for k in a)
     a_null = a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT
     b_null = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
     try:
