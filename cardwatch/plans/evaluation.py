@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions import scalars as S
 from cardwatch.operators import curves as C
-from cardwatch.plans.features import FEATURES_SQL, features, with_split
+from cardwatch.plans.features import FEATURES_SQL, static_rows, with_split
 from cardwatch.session import materialize
 from cardwatch.sources.tables import read_table
 
@@ -21,7 +21,8 @@ GROUP = ["version", "split"]
 
 
 def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_split(features(spark, data_dir))
+    """Feature rows with their split; scored sets read only ids, label, amount and row features."""
+    return with_split(static_rows(spark, data_dir))
 
 
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions import scalars as S
 from cardwatch.operators.quantiles import approx_quantiles, exact_quantiles
 from cardwatch.operators.sampling import sample_per_group
-from cardwatch.plans.features import FEATURES_SQL, features, with_split
+from cardwatch.plans.features import FEATURES_SQL, static_rows, with_split
 from cardwatch.session import run_dir
 from cardwatch.sources.load import TRANSACTIONS_SQL, transactions
 from cardwatch.sources.tables import read_table
@@ -27,7 +27,8 @@ LOG_MAX_AMOUNT = 30_000.0
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_split(features(spark, data_dir)).where(F.col("split") == "train")
+    """Feature rows of the train split (row features suffice for every job here)."""
+    return with_split(static_rows(spark, data_dir)).where(F.col("split") == "train")
 
 
 def rate_by(rows: DataFrame, key: str) -> DataFrame:
@@ -184,7 +185,7 @@ def log_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
-        features(spark, data_dir)
+        static_rows(spark, data_dir)
         .groupBy(S.month_key("trans_ts").alias("month"))
         .agg(F.count(F.lit(1)).alias("transactions"), F.count_if(F.col("is_fraud") == 1).alias("fraud"))
         .withColumn("fraud_rate", F.col("fraud") / F.col("transactions"))
@@ -302,7 +303,7 @@ def replay_rows(spark: SparkSession, data_dir: str, start: str = "2020-09-01 00:
 
 def stratified_sample(spark: SparkSession, data_dir: str, n: int = 20_000, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) test rows per month, chosen by a seeded hash of the id."""
-    test = with_split(features(spark, data_dir)).where(F.col("split") == "test")
+    test = with_split(static_rows(spark, data_dir)).where(F.col("split") == "test")
     rows = test.select(S.month_key("trans_ts").alias("month"), "trans_num")
     return sample_per_group(rows, ["month"], "trans_num", n, seed)
 

@@ -79,6 +79,15 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features_from_transactions(transactions(spark, data_dir))
 
 
+def static_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature-table rows with the id columns and the nine row features only.
+
+    The same rows and values as :func:`features` for those columns, without the
+    card-history plan: jobs that never read a history column use this.
+    """
+    return transactions(spark, data_dir).select(*ID_COLUMNS, *static_feature_columns())
+
+
 def with_split(feats: DataFrame, train_end: dt.date = TRAIN_END, validation_end: dt.date = VALIDATION_END) -> DataFrame:
     """Add ``split``: test by source first, else train / validation by inclusive cut-off days.
 
