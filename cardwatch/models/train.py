@@ -160,3 +160,20 @@ def check_tuned_params(tuned: dict, current_checksum: str) -> dict:
     if tuned.get("data_checksum") != current_checksum:
         raise ValueError("tuned parameters were found on different data; refusing to use them")
     return tuned["params"]
+
+
+def registered_threshold(spark: SparkSession, data_dir: str, family: str) -> float:
+    """The family's minimum-cost validation threshold, computed once and kept with the model."""
+    path = os.path.join(model_store(spark, data_dir), family, "threshold.json")
+    if os.path.exists(path):
+        with open(path) as fh:
+            return float(json.load(fh)["threshold"])
+    rows = split_rows(spark, data_dir)
+    model = fit_or_load(spark, data_dir, family, rows)
+    val = score(model, family, rows.where(F.col("split") == "validation")).select(
+        F.col("is_fraud").alias("y"), "score", "amt"
+    )
+    threshold = validation_tags(val).first()["threshold"]
+    with open(path, "w") as fh:
+        json.dump({"threshold": threshold}, fh)
+    return float(threshold)
