@@ -111,3 +111,26 @@ def test_fold_rejects_nothing_itself_but_orders_ties():
     assert same["is_new_category_for_card"] == 1
     later = f.features(160.0, 5.0, "a")
     assert later["card_txn_number"] == 1 and later["secs_since_last_txn"] == 60.0
+
+
+def test_synthetic_lines_hold_edge_cases(spark):
+    import numpy as np
+    import pandas as pd
+
+    from cardwatch.sources.synthetic import synth_transactions
+
+    a = synth_transactions(spark, seed=42).toPandas()
+    b = synth_transactions(spark, seed=42).toPandas()
+    pd.testing.assert_frame_equal(a.sort_values("row_no").reset_index(drop=True),
+                                  b.sort_values("row_no").reset_index(drop=True))
+    base = a[a.row_no < 200]
+    assert base.cc_num.nunique() == 8 and int(base.is_fraud.sum()) == 8
+    assert a.trans_num.is_unique
+    card = a[a.cc_num == a.loc[a.row_no == 0, "cc_num"].iloc[0]].sort_values("trans_date_trans_time")
+    t = card.trans_date_trans_time.to_numpy()
+    gaps = (t[None, :] - t[:, None]).astype("timedelta64[s]").astype(int)
+    upper = gaps[np.triu_indices(len(t), 1)]
+    assert (upper == 0).sum() >= 3 and (upper == 3600).sum() >= 3
+    assert (upper == 86400).sum() >= 2 and (upper == 604800).sum() >= 1
+    zips = a.groupby("cc_num").zip.first().str.len()
+    assert (zips == 4).sum() >= 1
