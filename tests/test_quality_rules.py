@@ -83,3 +83,30 @@ def test_reused_id_quarantines_both_lines(spark):
     checked = {r["row_no"]: r["problems"] for r in checked_lines(spark.createDataFrame(rows, COLS)).collect()}
     assert checked[1] == ["pk_unique"] and checked[2] == ["pk_unique"]
     assert checked[3] == [] and checked[0] == []
+
+
+def test_raw_csv_scan_round_trip(spark, tmp_path):
+    from cardwatch.sources.raw_csv import RAW_SCHEMA, scan_raw_csv
+
+    rows = [line(i) for i in range(4)]
+    df = spark.createDataFrame(rows, COLS)
+    path = str(tmp_path / "train_007.csv")
+    cols = [f.name for f in RAW_SCHEMA.fields]
+    df.select(*cols).write.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
+    back = scan_raw_csv(spark, path)
+    assert back.columns == cols + ["file_name"]
+    got = sorted(back.collect(), key=lambda r: r["row_no"])
+    assert [r["amt"] for r in got] == [10.0] * 4
+    assert {r["file_name"] for r in got} == {"train_007.csv"}
+    assert got[0]["trans_date_trans_time"] == rows[0][1]
+
+
+def test_raw_csv_scan_fails_on_bad_value(spark, tmp_path):
+    from cardwatch.sources.raw_csv import RAW_SCHEMA, scan_raw_csv
+
+    path = tmp_path / "bad.csv"
+    header = ",".join([""] + [f.name for f in RAW_SCHEMA.fields][1:])
+    # a made-up line whose amount is not a number
+    path.write_text(header + "\n0,2020-01-01 00:00:00,1,m,c,notanumber,a,b,F,s,c,st,12345,1,1,1,j,1980-01-01,x,1,1,1,0\n")
+    with pytest.raises(Exception):
+        scan_raw_csv(spark, str(path)).collect()
