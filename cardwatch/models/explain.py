@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.scalars import logit, sigmoid
@@ -92,17 +92,26 @@ def factor_values(wide: DataFrame) -> DataFrame:
 
 
 def top_factors_of(wide: DataFrame, n: int = 5, exclude_protected: bool = True) -> DataFrame:
-    """Per row, the n strongest factor groups by |value| (ties by group order), with direction."""
-    rows = factor_values(wide).select("trans_num", F.explode("factors").alias("f")).select("trans_num", "f.*")
+    """Per row, the n strongest factor groups by |value| (ties by group order), with direction.
+
+    Ranked inside each row by sorting its factor array: no shuffle.
+    """
+    factors = F.col("factors")
     if exclude_protected:
-        rows = rows.where(~F.col("factor").isin(*PROTECTED_GROUPS))
-    w = Window.partitionBy("trans_num").orderBy(F.abs("value").desc(), "group_no")
+        factors = F.filter(factors, lambda f: ~f["factor"].isin(*PROTECTED_GROUPS))
+    ranked = F.slice(
+        F.sort_array(F.transform(factors, lambda f: F.struct(
+            (-F.abs(f["value"])).alias("_key"), f["group_no"].alias("group_no"), f["factor"].alias("factor"),
+            f["value"].alias("value"),
+        ))), 1, n,
+    )
     return (
-        rows.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= n)
+        factor_values(wide)
+        .select("trans_num", F.posexplode(ranked).alias("_pos", "f"))
         .select(
-            "trans_num", "rank", "factor", "value",
-            F.when(F.col("value") > 0, "toward fraud").otherwise("away from fraud").alias("direction"),
+            "trans_num", (F.col("_pos") + 1).cast("int").alias("rank"), F.col("f.factor").alias("factor"),
+            F.col("f.value").alias("value"),
+            F.when(F.col("f.value") > 0, "toward fraud").otherwise("away from fraud").alias("direction"),
         )
     )
 

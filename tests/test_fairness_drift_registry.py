@@ -128,3 +128,21 @@ def test_note_checks(spark):
     assert got[6] == ([], True)
     assert got[7] == (["reason_count"], False)
     assert got[8] == (["action", "reason_count"], False)
+
+
+def test_top_factor_ranking_and_ties(spark):
+    from cardwatch.models.explain import FACTOR_GROUPS, top_factors_of
+    from cardwatch.plans.features import MODEL_FEATURES
+
+    values = {f: 0.0 for f in MODEL_FEATURES}
+    values.update({"amt": 1.0, "log_amt": 1.0, "age_at_txn": 9.0, "hour": -2.0, "distance_km": 2.0,
+                   "card_txn_count_1h": 0.5})
+    row = {"trans_num": "t1", **{f"c_{f}": v for f, v in values.items()}}
+    df = spark.createDataFrame([row])
+    got = [(r["rank"], r["factor"], r["value"], r["direction"]) for r in top_factors_of(df, 3).orderBy("rank").collect()]
+    # amount = 2.0, time_of_day = -2.0, distance = 2.0: equal |value| go in group order; age is excluded
+    assert got == [(1, "amount", 2.0, "toward fraud"), (2, "time_of_day", -2.0, "away from fraud"),
+                   (3, "distance", 2.0, "toward fraud")]
+    with_age = top_factors_of(df, 1, exclude_protected=False).first()
+    assert with_age["factor"] == "age"
+    assert len(FACTOR_GROUPS) == 16

@@ -134,3 +134,29 @@ def test_synthetic_lines_hold_edge_cases(spark):
     assert (upper == 86400).sum() >= 2 and (upper == 604800).sum() >= 1
     zips = a.groupby("cc_num").zip.first().str.len()
     assert (zips == 4).sum() >= 1
+
+
+def test_stream_fold_equals_batch_windows_across_restarts(spark, tmp_path):
+    from cardwatch.operators.history import card_history
+    from cardwatch.plans.state import fold_by_stream
+
+    rnd = random.Random(9)
+    rows = []
+    for i in range(150):
+        # two months of coarse times: ties and exact gaps on a busy card and a quiet one
+        t = dt.datetime(2020, 1, 20) + dt.timedelta(hours=rnd.randint(0, 24 * 25))
+        rows.append((f"x{i}", 1 if i < 110 else 2, t, float(rnd.randint(1, 50)), rnd.choice(["a", "b"])))
+    df = spark.createDataFrame(rows, "trans_num string, cc_num long, trans_ts timestamp_ntz, amt double, category string")
+    folded = {r["trans_num"]: r for r in fold_by_stream(spark, df, str(tmp_path / "fold")).collect()}
+    batch = {r["trans_num"]: r for r in card_history(df, carry=["trans_ts"]).collect()}
+    assert set(folded) == set(batch)
+    assert all(r["status"] == "scored" and r["recorded"] for r in folded.values())
+    for k, b in batch.items():
+        f = folded[k]
+        for c in HISTORY_FEATURES:
+            want = b["category_txns_prior"] == 0 if c == "is_new_category_for_card" else b[c]
+            got = f[c]
+            if want is None:
+                assert got is None, (k, c)
+            else:
+                assert got == pytest.approx(float(want), rel=1e-9, abs=1e-9), (k, c, got, want)
