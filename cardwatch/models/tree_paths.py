@@ -1,0 +1,129 @@
+"""Additive path attributions for Spark's gradient-boosted tree models.
+
+For one tree, the value of a row moves from the root's value to its leaf's
+value one split at a time; each move is credited to the split's feature.
+Summed over the weighted trees of the ensemble this splits the model's margin
+exactly: base (weighted root values) + Σ feature credits = margin.  Spark's GBT
+classifier gives p = 1 / (1 + exp(-2·margin)), so with everything doubled the
+credits add up to the log-odds of the score.  A feature never split on gets 0.
+
+The node tables are read once from the fitted model (their size is bounded by
+the model, not the data) and shipped with the function; rows are walked
+down all trees at once with NumPy inside ``mapInPandas``.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from cardwatch.models.train import NULLABLE
+from cardwatch.plans.features import MODEL_FEATURES, NUMERIC_FEATURES
+from cardwatch.session import pickle_by_value
+
+# Source feature of each column of the tree models' input vector, in order.
+TREE_LAYOUT = list(NUMERIC_FEATURES) + list(NULLABLE) + ["category"]
+
+
+def _node_table(root) -> dict:
+    """Arrays of one tree: feature, threshold, left categories, children, value, leaf flag."""
+    feature, threshold, cats, left, right, value, leaf = [], [], [], [], [], [], []
+    stack = [(root, None, None)]
+    order = []
+    while stack:
+        node, parent, side = stack.pop()
+        i = len(order)
+        order.append(node)
+        feature.append(-1)
+        threshold.append(0.0)
+        cats.append(None)
+        left.append(-1)
+        right.append(-1)
+        value.append(float(node.prediction()))
+        is_leaf = node.getClass().getSimpleName() == "LeafNode"
+        leaf.append(is_leaf)
+        if parent is not None:
+            (left if side == "L" else right)[parent] = i
+        if not is_leaf:
+            split = node.split()
+            feature[i] = int(split.featureIndex())
+            if split.getClass().getSimpleName() == "ContinuousSplit":
+                threshold[i] = float(split.threshold())
+            else:
+                cats[i] = [float(c) for c in split.leftCategories()]
+            stack.append((node.rightChild(), i, "R"))
+            stack.append((node.leftChild(), i, "L"))
+    n_values = 1 + int(max((max(c) for c in cats if c), default=0))
+    cat_left = np.zeros((len(order), n_values + 1), dtype=bool)  # last column: values beyond any split
+    for i, c in enumerate(cats):
+        if c:
+            cat_left[i, [int(v) for v in c]] = True
+    return {"feature": np.array(feature), "threshold": np.array(threshold),
+            "is_cat": np.array([c is not None for c in cats]), "cat_left": cat_left,
+            "left": np.array(left), "right": np.array(right), "value": np.array(value), "leaf": np.array(leaf)}
+
+
+def ensemble_tables(model: PipelineModel) -> tuple[list[dict], list[float]]:
+    gbt = model.stages[-1]
+    trees = [_node_table(t._java_obj.rootNode()) for t in gbt.trees]
+    return trees, [float(w) for w in gbt.treeWeights]
+
+
+def path_credits(x: np.ndarray, trees: list[dict], weights: list[float], n_sources: int,
+                 source_of: np.ndarray) -> tuple[np.ndarray, float]:
+    """Per-row credits (rows x sources) of the doubled margin, and the doubled base value."""
+    n = x.shape[0]
+    credits = np.zeros((n, n_sources))
+    base = 0.0
+    rows = np.arange(n)
+    for tree, w in zip(trees, weights):
+        base += 2.0 * w * tree["value"][0]
+        idx = np.zeros(n, dtype=np.int64)
+        active = ~tree["leaf"][idx]
+        while active.any():
+            r = rows[active]
+            node = idx[r]
+            f = tree["feature"][node]
+            xv = x[r, f]
+            width = tree["cat_left"].shape[1]
+            code = np.where(np.isnan(xv), width - 1, np.clip(xv, 0, width - 1)).astype(np.int64)
+            go_left = np.where(tree["is_cat"][node], tree["cat_left"][node, code], xv <= tree["threshold"][node])
+            child = np.where(go_left, tree["left"][node], tree["right"][node])
+            np.add.at(credits, (r, source_of[f]), 2.0 * w * (tree["value"][child] - tree["value"][node]))
+            idx[r] = child
+            active = ~tree["leaf"][idx]
+    return credits, base
+
+
+def tree_contributions_wide(model: PipelineModel, scored: DataFrame) -> tuple[DataFrame, float]:
+    """Scored rows (model output) with one credit column ``c_<feature>`` per model feature."""
+    trees, weights = ensemble_tables(model)
+    source_of = np.array([MODEL_FEATURES.index(s) for s in TREE_LAYOUT])
+    keep = ["trans_num", "score", *MODEL_FEATURES]
+    rows = scored.select(*keep, vector_to_array("features").alias("_x"))
+    out_schema = StructType(
+        [f for f in rows.schema.fields if f.name != "_x"]
+        + [StructField(f"c_{f}", DoubleType()) for f in MODEL_FEATURES]
+    )
+    _, base = path_credits(np.zeros((0, len(TREE_LAYOUT))), trees, weights, len(MODEL_FEATURES), source_of)
+
+    pickle_by_value(sys.modules[__name__])
+
+    def credit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            x = np.stack(pdf["_x"].to_numpy()) if len(pdf) else np.zeros((0, len(TREE_LAYOUT)))
+            c, _ = path_credits(x, trees, weights, len(MODEL_FEATURES), source_of)
+            res = pdf.drop(columns=["_x"])
+            for j, f in enumerate(MODEL_FEATURES):
+                res[f"c_{f}"] = c[:, j]
+            yield res
+
+    return rows.mapInPandas(credit, out_schema), base
+

@@ -35,6 +35,10 @@ MODEL_FEATURES = STATIC_COLUMNS + WINDOW_COLUMNS
 CATEGORICAL_FEATURES = ["category"]
 NUMERIC_FEATURES = [c for c in MODEL_FEATURES if c not in CATEGORICAL_FEATURES]
 
+# Column roles of the raw data: personal data and protected attributes never feed a model.
+PII_COLUMNS = ["first", "last", "street", "cc_num", "trans_num"]
+PROTECTED_COLUMNS = ["gender", "dob"]
+
 TRAIN_END = dt.date(2020, 4, 21)
 VALIDATION_END = dt.date(2020, 6, 21)
 SPLITS = ["train", "validation", "test"]
@@ -74,6 +78,18 @@ def features_from_transactions(txns: DataFrame, chunk_days: int = 7) -> DataFram
     )
 
 
+def prepare_features(df: DataFrame) -> DataFrame:
+    """The 18 model inputs in canonical order: category as text, every other feature as double.
+
+    A missing feature column is an error, never a silent NULL.
+    """
+    missing = [c for c in MODEL_FEATURES if c not in df.columns]
+    if missing:
+        raise ValueError(f"missing model feature columns: {missing}")
+    return df.select(*[F.col(c).cast("string" if c in CATEGORICAL_FEATURES else "double").alias(c)
+                       for c in MODEL_FEATURES])
+
+
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lazy plan of the feature table over the raw tables in ``data_dir``."""
     return features_from_transactions(transactions(spark, data_dir))

@@ -72,3 +72,14 @@ def materialize(spark: SparkSession, df, name: str):
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
+
+
+def pickle_by_value(module) -> None:
+    """Send ``module``'s functions and classes to Python workers by value.
+
+    Python code that runs on executors (pandas functions, stream processors)
+    then needs no installed copy of this package on the workers.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)

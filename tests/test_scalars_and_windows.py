@@ -137,3 +137,21 @@ def test_feature_order_independent(spark, sf001):
     a = features_from_transactions(txns).orderBy("trans_num").toPandas()
     b = features_from_transactions(txns.orderBy(F.rand(3)).repartition(5)).orderBy("trans_num").toPandas()
     pd.testing.assert_frame_equal(a, b)
+
+
+def test_model_inputs_exclude_personal_and_protected_columns():
+    from cardwatch.plans.features import MODEL_FEATURES, PII_COLUMNS, PROTECTED_COLUMNS
+
+    assert len(MODEL_FEATURES) == 18
+    assert not set(MODEL_FEATURES) & set(PII_COLUMNS + PROTECTED_COLUMNS + ["is_fraud", "source"])
+
+
+def test_prepare_features_orders_casts_and_refuses_missing(spark, sf001):
+    from cardwatch.plans.features import MODEL_FEATURES, features, prepare_features
+
+    feats = features(spark, sf001)
+    prepared = prepare_features(feats)
+    assert prepared.columns == MODEL_FEATURES
+    assert dict(prepared.dtypes)["category"] == "string" and dict(prepared.dtypes)["hour"] == "double"
+    with pytest.raises(ValueError):
+        prepare_features(feats.drop("distance_km"))
