@@ -41,7 +41,7 @@ def synth_transactions(spark: SparkSession, n_rows: int = 200, n_cards: int = 8,
     fraud_cut = base.orderBy("u_fraud", "row_no").limit(n_fraud).select("row_no", F.lit(1).alias("_f"))
     timed = running_totals(base, [], "row_no", ["gap"])
     rows = timed.join(fraud_cut, "row_no", "left").select(
-        "*", F.timestamp_add("SECOND", F.col("gap_cum"), F.lit(START).cast("timestamp_ntz")).alias("trans_date_trans_time")
+        "*", F.timestamp_add("SECOND", F.col("gap_cum"), F.lit(START.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")).alias("trans_date_trans_time")
     )
     lines = _raw_columns(rows, n_cards)
     edges = _edge_rows(lines, n_rows)
