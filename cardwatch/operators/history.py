@@ -74,7 +74,7 @@ def card_history(
         *[F.col(c) for c in keep if c != ts],
         F.col(ts),
         epoch_micros(ts).alias("_us"),
-    ).withColumn("_chunk", F.floor(F.col("_us") / F.lit(chunk_us)).cast("long"))
+    ).withColumn("_chunk", ((F.col("_us") - F.pmod(F.col("_us"), F.lit(chunk_us))) / F.lit(chunk_us)).cast("long"))
 
     def event(kind, chunk_shift, us, probe):
         return F.struct(
