@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions import scalars as S
 from cardwatch.operators.history import card_history
-from cardwatch.session import run_dir
+from cardwatch.session import materialize, run_dir
 from cardwatch.sources.load import TRANSACTIONS_SQL, transactions
 
 ID_COLUMNS = ["trans_num", "cc_num", "trans_ts", "source", "is_fraud", "gender"]
@@ -230,7 +230,9 @@ def split_summary_of(split_rows: DataFrame) -> DataFrame:
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_summary_of(with_split(features(spark, data_dir)))
+    """Per split counts; the job fails (eagerly, on the small aggregate) when a split has no fraud."""
+    summary = materialize(spark, split_summary_of(with_split(static_rows(spark, data_dir))), "split_summary")
+    return summary
 
 
 def find_transaction(spark: SparkSession, data_dir: str, trans_num: str | None = None) -> DataFrame:
