@@ -160,3 +160,11 @@ def test_stream_fold_equals_batch_windows_across_restarts(spark, tmp_path):
                 assert got is None, (k, c)
             else:
                 assert got == pytest.approx(float(want), rel=1e-9, abs=1e-9), (k, c, got, want)
+
+
+def test_request_ingest_stream_equals_batch(spark, sf001):
+    from cardwatch.plans.state import ingest_requests, valid_request_rows
+
+    streamed = ingest_requests(spark, sf001).orderBy("request_id").collect()
+    batch = valid_request_rows(spark, sf001).orderBy("request_id").collect()
+    assert streamed == batch and len(batch) > 0
