@@ -16,7 +16,7 @@ from cardwatch.functions import scalars as S
 from cardwatch.operators.quantiles import approx_quantiles, exact_quantiles
 from cardwatch.operators.sampling import sample_per_group
 from cardwatch.plans.features import FEATURES_SQL, static_rows, with_split
-from cardwatch.session import run_dir
+from cardwatch.session import materialize, run_dir
 from cardwatch.sources.load import TRANSACTIONS_SQL, transactions
 from cardwatch.sources.tables import read_table
 
@@ -126,7 +126,10 @@ def rate_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     The eleven edges are computed first and used as literals (decile d holds
     (q_(d-1), q_d], decile 1 also q_0); coinciding edges fail the job.
     """
-    rows = train_rows(spark, data_dir).where(F.col("distance_km").isNotNull())
+    rows = materialize(
+        spark, train_rows(spark, data_dir).where(F.col("distance_km").isNotNull()).select("distance_km", "is_fraud"),
+        "decile_rows",
+    )
     probs = [i / 10 for i in range(11)]
     q = exact_quantiles(rows.withColumn("_g", F.lit(0)), ["_g"], "distance_km", probs)
     edges = [r["q"] for r in q.orderBy("p").select("q").collect()]
