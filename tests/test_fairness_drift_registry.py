@@ -146,3 +146,12 @@ def test_top_factor_ranking_and_ties(spark):
     with_age = top_factors_of(df, 1, exclude_protected=False).first()
     assert with_age["factor"] == "age"
     assert len(FACTOR_GROUPS) == 16
+
+
+def test_tuned_parameters_refused_on_other_data():
+    from cardwatch.models.train import check_tuned_params
+
+    tuned = {"data_checksum": "100:42", "params": {"max_depth": 4}}
+    assert check_tuned_params(tuned, "100:42") == {"max_depth": 4}
+    with pytest.raises(ValueError):
+        check_tuned_params(tuned, "101:43")
