@@ -42,10 +42,12 @@ def scored_sets_from(score_rows: DataFrame, split_rows: DataFrame) -> DataFrame:
 
 
 def scored_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct registered scores joined to the feature rows of their split."""
     return scored_sets_from(scores(spark, data_dir), split_features(spark, data_dir))
 
 
 def versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry of model versions."""
     return read_table(spark, data_dir, "model_versions")
 
 
@@ -80,32 +82,39 @@ def _curve(spark, data_dir):
 
 
 def cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, amounts and cost at +infinity and every distinct score, per version and split."""
     return _curve(spark, data_dir).select(
         "version", "split", "threshold", "tp", "fp", "fn", "tn", "caught_amount", "missed_amount", "cost"
     )
 
 
 def best_cost_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum-cost threshold per version and split; equal costs go to the higher threshold."""
     return C.best_cost_of(_curve(spark, data_dir), GROUP)
 
 
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maximum-F1 threshold per version and split; ties go to the higher threshold."""
     return C.best_f1_of(_curve(spark, data_dir), GROUP)
 
 
 def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step-wise average precision per version and split."""
     return C.pr_auc_of(_curve(spark, data_dir), GROUP)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the ROC curve with ties averaged, per version and split."""
     return C.roc_auc_of(_curve(spark, data_dir), GROUP)
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall at every distinct score, per version and split."""
     return C.pr_curve_of(_curve(spark, data_dir), GROUP)
 
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes, AUCs, best-cost and best-F1 points, flag-nothing cost and saving per version and split."""
     return C.evaluation_of(scored_sets(spark, data_dir), GROUP)
 
 
@@ -205,6 +214,7 @@ def decide(score_rows: DataFrame, version_rows: DataFrame, version: str | None,
 
 def decide_flags(spark: SparkSession, data_dir: str, version: str | None = None,
                  override: float | None = None) -> DataFrame:
+    """Flagged or approved per scored transaction; an override threshold wins over the registered one."""
     return decide(scores(spark, data_dir), versions(spark, data_dir), version, override)
 
 

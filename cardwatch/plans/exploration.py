@@ -45,14 +45,17 @@ def rate_by(rows: DataFrame, key: str) -> DataFrame:
 
 
 def rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate and lift per hour of day on the training period."""
     return rate_by(train_rows(spark, data_dir), "hour")
 
 
 def rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate and lift per merchant category on the training period."""
     return rate_by(train_rows(spark, data_dir), "category")
 
 
 def class_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate, one-in-N and accuracy of never flagging on the training period."""
     agg = train_rows(spark, data_dir).agg(
         F.count(F.lit(1)).alias("transactions"), F.count_if(F.col("is_fraud") == 1).alias("fraud")
     )
@@ -65,6 +68,7 @@ def class_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def night_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of transactions and of fraud at night (22:00 to 05:59) on the training period."""
     night = F.col("is_night") == 1
     fraud = F.col("is_fraud") == 1
     agg = train_rows(spark, data_dir).agg(
@@ -187,6 +191,7 @@ def log_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly fraud rate over the whole period."""
     return (
         static_rows(spark, data_dir)
         .groupBy(S.month_key("trans_ts").alias("month"))
@@ -255,6 +260,7 @@ def first_after_snapshot_of(txns: DataFrame) -> DataFrame:
 
 
 def first_after_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's first test transaction (its history is exactly the train snapshot)."""
     return first_after_snapshot_of(transactions(spark, data_dir)).select(*FIRST_AFTER_COLUMNS)
 
 

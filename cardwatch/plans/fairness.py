@@ -115,10 +115,12 @@ def gaps_of(groups: DataFrame) -> DataFrame:
 
 
 def fairness_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall, precision and false-positive rate with Wilson intervals per gender and age band."""
     return group_table_of(champion_scored(spark, data_dir), spark)
 
 
 def fairness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best and worst group per attribute and metric, with difference, ratio and interval overlap."""
     return gaps_of(fairness_by_group(spark, data_dir))
 
 
