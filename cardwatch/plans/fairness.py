@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.scalars import ratio_or_null, wilson_bounds
-from cardwatch.plans.evaluation import champion_scored
+from cardwatch.plans.evaluation import SCORED_SQL, champion_scored
 from cardwatch.session import run_dir
 
 # Age bands, closed on the left: [0,30), [30,50), [50,70), [70,200).
@@ -155,3 +155,48 @@ def fairness_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.first("value", ignorenulls=True))
         .select("attribute", "group_name", *[m for m, _ in METRICS])
     )
+
+
+FAIRNESS_BY_GROUP_SQL = SCORED_SQL + """,
+champ AS (SELECT version, threshold FROM model_versions WHERE status = 'champion'),
+t AS (
+    SELECT s.y, s.score >= c.threshold AS flag, f.gender, f.age_at_txn
+    FROM scored s JOIN champ c USING (version) JOIN feats f USING (trans_num)
+    WHERE s.split = 'test'
+),
+g AS (
+    SELECT 'gender' AS attribute, gender AS group_name, y, flag FROM t WHERE gender IS NOT NULL
+    UNION ALL
+    SELECT 'age_band', CASE WHEN age_at_txn >= 0 AND age_at_txn < 30 THEN 'under 30'
+                            WHEN age_at_txn >= 30 AND age_at_txn < 50 THEN '30-49'
+                            WHEN age_at_txn >= 50 AND age_at_txn < 70 THEN '50-69'
+                            WHEN age_at_txn >= 70 AND age_at_txn < 200 THEN '70+' END, y, flag FROM t
+),
+bands AS (SELECT * FROM (VALUES ('age_band', 'under 30'), ('age_band', '30-49'), ('age_band', '50-69'),
+                                 ('age_band', '70+')) AS b(attribute, group_name)),
+keys AS (SELECT * FROM bands UNION SELECT DISTINCT attribute, group_name FROM g WHERE attribute = 'gender'),
+a AS (
+    SELECT k.attribute, k.group_name, count(g.y) AS transactions, count_if(g.y = 1) AS fraud,
+           count_if(g.flag) AS alerts, count_if(g.flag AND g.y = 1) AS tp, count_if(g.flag AND g.y <> 1) AS fp
+    FROM keys k LEFT JOIN g ON g.attribute = k.attribute AND g.group_name = k.group_name
+    GROUP BY k.attribute, k.group_name
+),
+r AS (SELECT *, transactions - fraud AS legit FROM a)
+SELECT attribute, group_name, transactions, fraud, fraud / nullif(transactions, 0) AS fraud_rate, alerts,
+       tp / nullif(fraud, 0) AS recall,
+       CASE WHEN fraud > 0 THEN greatest(0, ((tp / fraud) + 1.96 ^ 2 / (2 * fraud)) / (1 + 1.96 ^ 2 / fraud)
+            - 1.96 * sqrt((tp / fraud) * (1 - tp / fraud) / fraud + 1.96 ^ 2 / (4 * fraud * fraud)) / (1 + 1.96 ^ 2 / fraud)) END AS recall_lo,
+       CASE WHEN fraud > 0 THEN least(1, ((tp / fraud) + 1.96 ^ 2 / (2 * fraud)) / (1 + 1.96 ^ 2 / fraud)
+            + 1.96 * sqrt((tp / fraud) * (1 - tp / fraud) / fraud + 1.96 ^ 2 / (4 * fraud * fraud)) / (1 + 1.96 ^ 2 / fraud)) END AS recall_hi,
+       tp / nullif(alerts, 0) AS precision,
+       CASE WHEN alerts > 0 THEN greatest(0, ((tp / alerts) + 1.96 ^ 2 / (2 * alerts)) / (1 + 1.96 ^ 2 / alerts)
+            - 1.96 * sqrt((tp / alerts) * (1 - tp / alerts) / alerts + 1.96 ^ 2 / (4 * alerts * alerts)) / (1 + 1.96 ^ 2 / alerts)) END AS precision_lo,
+       CASE WHEN alerts > 0 THEN least(1, ((tp / alerts) + 1.96 ^ 2 / (2 * alerts)) / (1 + 1.96 ^ 2 / alerts)
+            + 1.96 * sqrt((tp / alerts) * (1 - tp / alerts) / alerts + 1.96 ^ 2 / (4 * alerts * alerts)) / (1 + 1.96 ^ 2 / alerts)) END AS precision_hi,
+       fp / nullif(legit, 0) AS fpr,
+       CASE WHEN legit > 0 THEN greatest(0, ((fp / legit) + 1.96 ^ 2 / (2 * legit)) / (1 + 1.96 ^ 2 / legit)
+            - 1.96 * sqrt((fp / legit) * (1 - fp / legit) / legit + 1.96 ^ 2 / (4 * legit * legit)) / (1 + 1.96 ^ 2 / legit)) END AS fpr_lo,
+       CASE WHEN legit > 0 THEN least(1, ((fp / legit) + 1.96 ^ 2 / (2 * legit)) / (1 + 1.96 ^ 2 / legit)
+            + 1.96 * sqrt((fp / legit) * (1 - fp / legit) / legit + 1.96 ^ 2 / (4 * legit * legit)) / (1 + 1.96 ^ 2 / legit)) END AS fpr_hi
+FROM r
+"""

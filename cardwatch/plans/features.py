@@ -308,3 +308,39 @@ feats AS (
 BUILD_FEATURES_SQL = FEATURES_SQL + """
 SELECT * EXCLUDE (category_txns_prior, prev_ts) FROM feats
 """
+
+STATIC_FEATURES_SQL = FEATURES_SQL + """
+SELECT trans_num, amt, log_amt, category, hour, day_of_week, is_night, age_at_txn, log_city_pop, distance_km
+FROM feats
+"""
+
+CARD_WINDOWS_SQL = FEATURES_SQL + """
+SELECT trans_num, card_txn_count_1h, card_txn_count_24h, card_txn_count_7d, card_amt_sum_24h, card_txn_number,
+       card_avg_amt_prior, amt_to_card_avg_ratio, secs_since_last_txn
+FROM feats
+"""
+
+NEW_CATEGORY_FLAG_SQL = FEATURES_SQL + """
+SELECT trans_num, category_txns_prior, is_new_category_for_card FROM feats
+"""
+
+PREV_TXN_SQL = FEATURES_SQL + """
+SELECT trans_num, cc_num, trans_ts, prev_ts FROM feats
+"""
+
+ASSIGN_SPLIT_SQL = FEATURES_SQL + """
+SELECT trans_num, trans_ts, source,
+       CASE WHEN source = 'test' THEN 'test'
+            WHEN trans_ts < TIMESTAMP '2020-04-22 00:00:00' THEN 'train'
+            WHEN trans_ts < TIMESTAMP '2020-06-22 00:00:00' THEN 'validation' END AS split
+FROM feats
+"""
+
+GAP_PAIRS_SQL = f"""
+WITH {TRANSACTIONS_SQL}
+SELECT a.cc_num, a.trans_num AS trans_num_a, b.trans_num AS trans_num_b,
+       CAST(epoch(b.trans_ts) - epoch(a.trans_ts) AS BIGINT) AS gap_s
+FROM transactions a JOIN transactions b
+  ON a.cc_num = b.cc_num AND a.trans_num <> b.trans_num
+ AND epoch(b.trans_ts) - epoch(a.trans_ts) IN (0, 3600, 86400, 604800)
+"""
