@@ -382,3 +382,29 @@ SELECT (SELECT threshold FROM x) AS threshold, tp, fp, fn, tp + fp AS alerts,
        CAST(missed + 5 * fp AS DOUBLE) AS total_cost
 FROM r
 """
+
+EVALUATE_MODEL_SQL = SCORED_SQL + """,
+sizes AS (SELECT version, split, max(p) + max(n) AS n, max(p) AS n_fraud, max(CAST(missed AS DOUBLE)) FILTER (WHERE threshold = CAST('infinity' AS DOUBLE)) AS flag_nothing_cost FROM curve GROUP BY ALL),
+pr AS (SELECT version, split, CASE WHEN max(p) > 0 THEN sum(nf * (tp / (tp + fp))) / max(p) END AS pr_auc
+       FROM curve WHERE threshold <> CAST('infinity' AS DOUBLE) GROUP BY ALL),
+o AS (SELECT *, lag(tp, 1, 0) OVER w AS tp0, lag(fp, 1, 0) OVER w AS fp0 FROM curve
+      WINDOW w AS (PARTITION BY version, split ORDER BY threshold DESC)),
+roc AS (SELECT version, split, CASE WHEN max(p) > 0 AND max(n) > 0
+               THEN sum((fp - fp0) * (tp + tp0) / 2.0) / (max(p) * max(n)) END AS roc_auc FROM o GROUP BY ALL),
+bc AS (SELECT version, split, threshold AS cost_threshold, CAST(missed + 5 * fp AS DOUBLE) AS cost,
+              CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS cost_precision,
+              CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS cost_recall
+       FROM (SELECT *, row_number() OVER (PARTITION BY version, split ORDER BY missed + 5 * fp, threshold DESC) AS r
+             FROM curve) WHERE r = 1),
+bf AS (SELECT version, split, threshold AS f1_threshold, f1
+       FROM (SELECT *, CASE WHEN tp > 0 THEN 2.0 * tp / (2.0 * tp + fp + fn) ELSE 0 END AS f1,
+                    row_number() OVER (PARTITION BY version, split
+                                       ORDER BY CASE WHEN tp > 0 THEN 2.0 * tp / (2.0 * tp + fp + fn) ELSE 0 END DESC,
+                                                threshold DESC) AS r
+             FROM curve) WHERE r = 1)
+SELECT version, split, CAST(n AS BIGINT) AS n, CAST(n_fraud AS BIGINT) AS n_fraud, pr_auc, roc_auc, cost_threshold, cost,
+       cost_precision, cost_recall, f1_threshold, f1, flag_nothing_cost,
+       CASE WHEN n_fraud > 0 THEN 1 - cost / flag_nothing_cost END AS saving
+FROM sizes JOIN pr USING (version, split) JOIN roc USING (version, split) JOIN bc USING (version, split)
+     JOIN bf USING (version, split)
+"""

@@ -200,3 +200,35 @@ SELECT attribute, group_name, transactions, fraud, fraud / nullif(transactions,
             + 1.96 * sqrt((fp / legit) * (1 - fp / legit) / legit + 1.96 ^ 2 / (4 * legit * legit)) / (1 + 1.96 ^ 2 / legit)) END AS fpr_hi
 FROM r
 """
+
+FAIRNESS_PIVOT_SQL = f"""
+SELECT attribute, group_name, recall, precision, fpr FROM ({FAIRNESS_BY_GROUP_SQL})
+"""
+
+FAIRNESS_GAPS_SQL = f"""
+WITH fg AS ({FAIRNESS_BY_GROUP_SQL}),
+long AS (
+    SELECT attribute, group_name, 'recall' AS metric, recall AS value, recall_lo AS lo, recall_hi AS hi, true AS higher FROM fg
+    UNION ALL SELECT attribute, group_name, 'precision', precision, precision_lo, precision_hi, true FROM fg
+    UNION ALL SELECT attribute, group_name, 'fpr', fpr, fpr_lo, fpr_hi, false FROM fg
+),
+o AS (
+    SELECT *, CASE WHEN attribute = 'age_band' THEN CASE group_name WHEN 'under 30' THEN 0 WHEN '30-49' THEN 1
+              WHEN '50-69' THEN 2 ELSE 3 END ELSE 0 END AS ord
+    FROM long WHERE value IS NOT NULL
+),
+r AS (
+    SELECT *,
+        row_number() OVER (PARTITION BY attribute, metric
+                           ORDER BY CASE WHEN higher THEN -value ELSE value END, ord, group_name) AS rb,
+        row_number() OVER (PARTITION BY attribute, metric
+                           ORDER BY CASE WHEN higher THEN value ELSE -value END, ord, group_name) AS rw
+    FROM o
+)
+SELECT b.attribute, b.metric, b.group_name AS best_group, w.group_name AS worst_group,
+       b.value AS best_value, w.value AS worst_value, abs(b.value - w.value) AS difference,
+       CASE WHEN least(b.value, w.value) <> 0 THEN greatest(b.value, w.value) / least(b.value, w.value)
+            ELSE CAST('infinity' AS DOUBLE) END AS ratio,
+       NOT (coalesce(b.lo > w.hi, false) OR coalesce(w.lo > b.hi, false)) AS ci_overlap
+FROM r b JOIN r w ON b.attribute = w.attribute AND b.metric = w.metric AND b.rb = 1 AND w.rw = 1
+"""
