@@ -408,3 +408,11 @@ SELECT version, split, CAST(n AS BIGINT) AS n, CAST(n_fraud AS BIGINT) AS n_frau
 FROM sizes JOIN pr USING (version, split) JOIN roc USING (version, split) JOIN bc USING (version, split)
      JOIN bf USING (version, split)
 """
+
+MODEL_COMPARISON_SQL = f"""
+WITH e AS ({EVALUATE_MODEL_SQL})
+SELECT e.version, v.family, e.pr_auc, e.roc_auc, e.cost_threshold, e.cost,
+       CAST(row_number() OVER (ORDER BY e.pr_auc DESC NULLS LAST, CAST(e.version AS BIGINT) DESC) AS INTEGER) AS rank
+FROM e LEFT JOIN model_versions v ON v.version = e.version
+WHERE e.split = 'validation'
+"""
