@@ -416,3 +416,30 @@ SELECT e.version, v.family, e.pr_auc, e.roc_auc, e.cost_threshold, e.cost,
 FROM e LEFT JOIN model_versions v ON v.version = e.version
 WHERE e.split = 'validation'
 """
+
+FINAL_EVALUATION_SQL = SCORED_SQL + f""",
+champ AS (SELECT version, threshold FROM model_versions WHERE status = 'champion'),
+ct AS (SELECT c.* FROM curve c JOIN champ USING (version) WHERE c.split = 'test'),
+m AS (
+    SELECT 'model' AS strategy, ch.threshold,
+           count_if(s.score >= ch.threshold AND s.y = 1) AS tp, count_if(s.score >= ch.threshold AND s.y <> 1) AS fp,
+           count_if(s.score < ch.threshold AND s.y = 1) AS fn,
+           coalesce(sum(CASE WHEN s.score < ch.threshold AND s.y = 1 THEN CAST(s.amt AS DECIMAL(38, 6)) END), 0) AS missed
+    FROM scored s JOIN champ ch USING (version) WHERE s.split = 'test' GROUP BY ch.threshold
+),
+h AS (
+    SELECT 'hindsight' AS strategy, threshold, tp, fp, fn, missed
+    FROM ct ORDER BY missed + 5 * fp, threshold DESC LIMIT 1
+),
+z AS (SELECT 'flag_nothing' AS strategy, threshold, tp, fp, fn, missed FROM ct
+      WHERE threshold = CAST('infinity' AS DOUBLE)),
+u AS (SELECT * FROM m UNION ALL SELECT * FROM h UNION ALL SELECT * FROM z)
+SELECT strategy, threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp, CAST(fn AS BIGINT) AS fn,
+       CAST(tp + fp AS BIGINT) AS alerts,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall,
+       CAST(missed + 5 * fp AS DOUBLE) AS total_cost
+FROM u
+UNION ALL
+SELECT 'amount_rule', threshold, tp, fp, fn, alerts, precision, recall, total_cost FROM ({AMOUNT_RULE_SQL})
+"""
