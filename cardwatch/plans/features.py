@@ -344,3 +344,9 @@ FROM transactions a JOIN transactions b
   ON a.cc_num = b.cc_num AND a.trans_num <> b.trans_num
  AND epoch(b.trans_ts) - epoch(a.trans_ts) IN (0, 3600, 86400, 604800)
 """
+
+FIND_TRANSACTION_SQL = FEATURES_SQL + """
+SELECT trans_num, cc_num, trans_ts, source, is_fraud, amt, category, card_txn_count_24h, card_avg_amt_prior,
+       secs_since_last_txn
+FROM feats WHERE trans_num = (SELECT min(trans_num) FROM feats)
+"""
