@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -73,6 +75,26 @@ def materialize(spark: SparkSession, df, name: str):
     return spark.read.parquet(path)
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package's source to the session's executors, once per application.
+
+    Functions that run in Python workers can then import it, and keep what they have
+    loaded (tokenizers, tables) from one task to the next.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    package = Path(__file__).parent
+    archive = os.path.join(tempfile.mkdtemp(prefix="cardwatch-"), "cardwatch-source.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for source in sorted(package.rglob("*.py")):
+            out.write(source, source.relative_to(package.parent))
+    spark.sparkContext.addPyFile(archive)
+    _shipped.add(app)
+
 
 def pickle_by_value(module) -> None:
     """Send ``module``'s functions and classes to Python workers by value.
