@@ -78,7 +78,7 @@ def _first_fit(capacity: int):
         left = pd.concat([*frames, pd.DataFrame()])
         if left.empty:
             return
-        left = left.sort_values(["length", "doc_id", "start"], ascending=[False, True, True])
+        left = left.sort_values(["length", "part", "nth"], ascending=[False, True, True])
         room: dict[int, list[int]] = {}
         sequences, offsets, made = [], [], 0
         for length in left["length"]:
@@ -93,7 +93,7 @@ def _first_fit(capacity: int):
             offsets.append(capacity - free)
             if free > length:
                 room.setdefault(free - length, []).append(at)
-        yield left.assign(sequence_id=np.array(sequences) + left["full"].to_numpy(), offset=offsets).drop(columns="full")
+        yield left.assign(sequence_id=np.array(sequences) + left["full"].to_numpy(), offset=offsets).drop(columns=["full", "length"])
 
     return fit
 
@@ -123,21 +123,21 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) ->
         "k", "n_full", (F.sum("n_full").over(Window.orderBy("k")) - F.col("n_full")).alias("first"),
         F.sum("n_full").over(Window.partitionBy(F.lit(0))).alias("full"),
     )
+    # Places are found for the pieces' lengths alone; the ids join them last, if anyone asks for them.
+    key = ["part", "k", "nth"]
     placed = (
-        pieces.join(parts.join(F.broadcast(classes), "k").drop("n", "total"), ["part", "k"])
-        .withColumn("nth", F.col("nth") + F.col("base"))
-        .withColumn("bin", F.floor(F.col("nth") / F.col("k")))
+        pieces.select(*key, "length").join(parts.join(F.broadcast(classes), "k").drop("n", "total"), ["part", "k"])
+        .withColumn("in_class", F.col("nth") + F.col("base"))
+        .withColumn("bin", F.floor(F.col("in_class") / F.col("k")))
     )
-    columns = ["doc_id", "start", "length", "doc_tokens", "ids", "ids_crc32"]
-    before = Window.partitionBy("sequence_id").orderBy("nth").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("sequence_id").orderBy("in_class").rowsBetween(Window.unboundedPreceding, -1)
     whole = (
         placed.where("bin < n_full").withColumn("sequence_id", F.col("first") + F.col("bin"))
-        .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-        .select(*columns, "sequence_id", "offset")
+        .select(*key, "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
     )
-    left = placed.where("bin >= n_full").select(*columns, "full").repartition(1)
-    types = "doc_id long, start long, length long, doc_tokens long, ids binary, ids_crc32 long, sequence_id long, offset long"
-    return whole.unionByName(left.mapInPandas(_first_fit(capacity), types))
+    left = placed.where("bin >= n_full").select(*key, "length", "full").repartition(1)
+    left = left.mapInPandas(_first_fit(capacity), "part int, k int, nth long, sequence_id long, offset long")
+    return pieces.join(whole.unionByName(left), key).drop(*key)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
