@@ -36,7 +36,9 @@ def invented_families(n_families: int, seed: int) -> list[str]:
     return texts
 
 
-def test_components(spark):
+@pytest.mark.parametrize("part_links", [60, 1_000_000])
+def test_components(spark, monkeypatch, part_links):
+    monkeypatch.setattr(components, "PART_LINKS", part_links)
     rng = random.Random(1)
     links = [(i, i + 1) for i in range(60)] + [(rng.randrange(100, 300), rng.randrange(100, 300)) for _ in range(150)] + [(7, 7)]
     found = {r["node"]: r["component"] for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
