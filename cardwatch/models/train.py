@@ -16,7 +16,6 @@ rows are never read by training.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 
@@ -31,6 +30,8 @@ from cardwatch.functions.scalars import FALSE_POSITIVE_COST
 from cardwatch.operators import curves as C
 from cardwatch.plans.features import NUMERIC_FEATURES, features, with_split
 from cardwatch.session import materialize, shared_root
+from cardwatch.sources.storage import exists, fingerprint, read_text, write_text
+from cardwatch.sources.tables import table_path
 
 FAMILIES = ["logreg", "boost_depth", "boost_leaves"]
 NULLABLE = ["card_avg_amt_prior", "amt_to_card_avg_ratio", "secs_since_last_txn"]
@@ -120,28 +121,21 @@ def score(model: PipelineModel, family: str, rows: DataFrame) -> DataFrame:
     return model.transform(x).withColumn("score", vector_to_array("probability")[1])
 
 
-def _fingerprint(data_dir: str) -> str:
-    path = os.path.join(data_dir, "card_txns.parquet")
-    st = os.stat(path)
-    return hashlib.sha256(f"{os.path.abspath(path)}:{st.st_size}:{st.st_mtime_ns}".encode()).hexdigest()[:16]
-
-
 def model_store(spark: SparkSession, data_dir: str) -> str:
     """Folder of trained models for one input data set (reused by later jobs on the same data)."""
-    return os.path.join(shared_root(spark), "cardwatch", "models", _fingerprint(data_dir))
+    return os.path.join(shared_root(spark), "cardwatch", "models", fingerprint(spark, table_path(data_dir, "card_txns")))
 
 
 def fit_or_load(spark: SparkSession, data_dir: str, family: str, rows: DataFrame | None = None) -> PipelineModel:
     """The family's model for this data, trained on the train split on first use and saved."""
     path = os.path.join(model_store(spark, data_dir), family)
-    if os.path.exists(os.path.join(path, "metadata.json")):
+    if exists(spark, os.path.join(path, "metadata.json")):
         return PipelineModel.load(os.path.join(path, "model"))
     rows = rows if rows is not None else split_rows(spark, data_dir)
     model = fit(family, rows.where(F.col("split") == "train"))
     model.write().overwrite().save(os.path.join(path, "model"))
-    meta = {"family": family, "params": DEFAULT_PARAMS[family], "seed": SEED, "data": _fingerprint(data_dir)}
-    with open(os.path.join(path, "metadata.json"), "w") as fh:
-        json.dump(meta, fh)
+    meta = {"family": family, "params": DEFAULT_PARAMS[family], "seed": SEED, "data": os.path.basename(os.path.dirname(path))}
+    write_text(spark, os.path.join(path, "metadata.json"), json.dumps(meta))
     return model
 
 
@@ -165,15 +159,13 @@ def check_tuned_params(tuned: dict, current_checksum: str) -> dict:
 def registered_threshold(spark: SparkSession, data_dir: str, family: str) -> float:
     """The family's minimum-cost validation threshold, computed once and kept with the model."""
     path = os.path.join(model_store(spark, data_dir), family, "threshold.json")
-    if os.path.exists(path):
-        with open(path) as fh:
-            return float(json.load(fh)["threshold"])
+    if exists(spark, path):
+        return float(json.loads(read_text(spark, path))["threshold"])
     rows = split_rows(spark, data_dir)
     model = fit_or_load(spark, data_dir, family, rows)
     val = score(model, family, rows.where(F.col("split") == "validation")).select(
         F.col("is_fraud").alias("y"), "score", "amt"
     )
     threshold = validation_tags(val).first()["threshold"]
-    with open(path, "w") as fh:
-        json.dump({"threshold": threshold}, fh)
+    write_text(spark, path, json.dumps({"threshold": threshold}))
     return float(threshold)

@@ -34,11 +34,14 @@ serves all windows; a hot card is spread over as many tasks as it has chunks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.scalars import DAY_US, HOUR_US, MICROS, WEEK_US, epoch_micros
 
+#: Amounts are summed in so many parts of one.
+UNITS = 1_000_000.0
+
 # Window widths of the count features, in microseconds.
 WINDOWS_US = {"1h": HOUR_US, "24h": DAY_US, "7d": WEEK_US}
 
@@ -103,10 +106,10 @@ def card_history(
         F.col("_kind"),
         F.col("_probe"),
         F.when(is_data, F.lit(1)).otherwise(F.lit(0)).alias("_is_data"),
-        F.when(is_data, F.col(amt)).otherwise(F.lit(0.0)).alias("_data_amt"),
+        F.when(is_data, exact_units(amt)).otherwise(F.lit(0)).alias("_data_amt"),
         F.when(is_data, F.col("_ev_us")).alias("_data_us"),
         is_own.cast("int").alias("_is_own"),
-        F.when(is_own, F.col(amt)).otherwise(F.lit(0.0)).alias("_own_amt"),
+        F.when(is_own, exact_units(amt)).otherwise(F.lit(0)).alias("_own_amt"),
         # a probe keeps the id of its transaction; context copies need none
         F.when(F.col("_kind") != _CONTEXT, F.col(row_id)).alias(row_id),
         *[
@@ -122,10 +125,10 @@ def card_history(
     running = events.select(
         "*",
         F.coalesce(F.sum("_is_data").over(before), F.lit(0)).alias("_n_lt"),
-        F.coalesce(F.sum("_data_amt").over(before), F.lit(0.0)).alias("_s_lt"),
+        F.coalesce(F.sum("_data_amt").over(before), F.lit(0)).alias("_s_lt"),
         F.max("_data_us").over(before).alias("_prev_local"),
         F.coalesce(F.sum("_is_own").over(before), F.lit(0)).alias("_n_local"),
-        F.coalesce(F.sum("_own_amt").over(before), F.lit(0.0)).alias("_s_local"),
+        F.coalesce(F.sum("_own_amt").over(before), F.lit(0)).alias("_s_local"),
     ).where(F.col("_kind") != _CONTEXT)
 
     per_txn = Window.partitionBy(card, "_chunk", row_id)
@@ -151,8 +154,8 @@ def card_history(
     joined = local.join(offsets, [card, "_chunk"], "left")
 
     n_hist = F.col("_n_local") + F.coalesce(F.col("_n_before"), F.lit(0))
-    s_hist = F.col("_s_local") + F.coalesce(F.col("_s_before"), F.lit(0.0))
-    avg_prior = F.when(n_hist > 0, s_hist / n_hist)
+    s_hist = F.col("_s_local") + F.coalesce(F.col("_s_before"), F.lit(0))
+    avg_prior = F.when(n_hist > 0, s_hist / UNITS / n_hist)
     prev_us = F.coalesce(F.col("_prev_local"), F.col("_max_before"))
     count_24h = F.col("_n_lt") - F.col("_n_lt_24h")
     out = joined.select(
@@ -160,7 +163,7 @@ def card_history(
         (F.col("_n_lt") - F.col("_n_lt_1h")).cast("int").alias("card_txn_count_1h"),
         count_24h.cast("int").alias("card_txn_count_24h"),
         (F.col("_n_lt") - F.col("_n_lt_7d")).cast("int").alias("card_txn_count_7d"),
-        F.when(count_24h > 0, F.col("_s_lt") - F.col("_s_lt_24h")).otherwise(F.lit(0.0)).alias(
+        F.when(count_24h > 0, (F.col("_s_lt") - F.col("_s_lt_24h")) / UNITS).otherwise(F.lit(0.0)).alias(
             "card_amt_sum_24h"
         ),
         n_hist.cast("int").alias("card_txn_number"),
@@ -175,6 +178,11 @@ def card_history(
     return out
 
 
+def exact_units(amt: str) -> Column:
+    """An amount in whole millionths, whose sums don't depend on the order of rows."""
+    return F.round(F.col(amt) * UNITS).cast("long")
+
+
 def chunk_offsets(base: DataFrame, card: str, category: str, amt: str) -> DataFrame:
     """Totals of all chunks before each (card, chunk): count, spend, latest time, per-category counts.
 
@@ -183,7 +191,7 @@ def chunk_offsets(base: DataFrame, card: str, category: str, amt: str) -> DataFr
     """
     per_cat = base.groupBy(card, category, "_chunk").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum(amt).alias("_s"),
+        F.sum(exact_units(amt)).alias("_s"),
         F.max("_us").alias("_max"),
     )
     cat_prior = Window.partitionBy(card, category).orderBy("_chunk").rowsBetween(

@@ -8,7 +8,6 @@ every version and split in one plan (the version and split are group keys).
 
 from __future__ import annotations
 
-import hashlib
 import os
 import uuid
 
@@ -19,7 +18,8 @@ from cardwatch.functions import scalars as S
 from cardwatch.operators import curves as C
 from cardwatch.plans.features import FEATURES_SQL, static_rows, with_split
 from cardwatch.session import materialize, shared_root
-from cardwatch.sources.tables import read_table
+from cardwatch.sources.storage import exists, fingerprint
+from cardwatch.sources.tables import read_table, table_path
 
 GROUP = ["version", "split"]
 
@@ -154,28 +154,21 @@ def amount_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 def final_evaluation(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
     """One-time test evaluation of the champion (see :func:`final_evaluation_of`).
 
-    The test split is evaluated once per champion version and data set: the run
-    is recorded with the version, and a later call returns the recorded result
-    instead of evaluating again, unless ``force`` is given.  The monthly
-    breakdown is written with the run.
+    The test split is evaluated once per champion version and data set.  The run is recorded
+    with the version, together with the monthly breakdown; a second one is refused with
+    ``RuntimeError`` unless ``force`` is given.
     """
     champ_version = champion(spark, data_dir).select("version").first()
-    record = os.path.join(shared_root(spark), "cardwatch", "final_evaluation",
-                          f"{_data_key(data_dir)}-v{champ_version[0] if champ_version else 'none'}")
-    done = os.path.join(record, "result", "_SUCCESS")
-    if os.path.exists(done) and not force:
-        return spark.read.parquet(os.path.join(record, "result"))
-    suffix = "" if not os.path.exists(done) else f"-forced-{uuid.uuid4().hex[:8]}"
+    name = f"{fingerprint(spark, table_path(data_dir, 'card_txns'))}-v{champ_version[0] if champ_version else 'none'}"
+    record = os.path.join(shared_root(spark), "cardwatch", "final_evaluation", name)
+    if exists(spark, os.path.join(record, "result", "_SUCCESS")):
+        if not force:
+            raise RuntimeError(f"the champion was evaluated on test before; its result is in {record}")
+        record += f"-forced-{uuid.uuid4().hex[:8]}"
     result = final_evaluation_of(spark, data_dir)
-    result.write.mode("overwrite").parquet(os.path.join(record + suffix, "result"))
-    monthly_breakdown(spark, data_dir).write.mode("overwrite").parquet(os.path.join(record + suffix, "monthly"))
-    return spark.read.parquet(os.path.join(record + suffix, "result"))
-
-
-def _data_key(data_dir: str) -> str:
-    path = os.path.join(data_dir, "card_txns.parquet")
-    st = os.stat(path)
-    return hashlib.sha256(f"{os.path.abspath(path)}:{st.st_size}:{st.st_mtime_ns}".encode()).hexdigest()[:16]
+    monthly_breakdown(spark, data_dir).write.mode("overwrite").parquet(os.path.join(record, "monthly"))
+    result.write.mode("overwrite").parquet(os.path.join(record, "result"))
+    return spark.read.parquet(os.path.join(record, "result"))
 
 
 def final_evaluation_of(spark: SparkSession, data_dir: str) -> DataFrame:

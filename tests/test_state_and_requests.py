@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.scalars import epoch_seconds
 from cardwatch.sources.requests import parse_requests
-from cardwatch.streaming.card_state import CardFold, HISTORY_FEATURES, card_state_of, state_features
+from cardwatch.streaming.card_state import CardHistory, HISTORY_FEATURES, card_state_of, state_features
 
 T0 = dt.datetime(2020, 3, 2, 12, 0, 0)
 
@@ -35,13 +35,13 @@ def test_batch_state_equals_fold(spark):
     got = {r["cc_num"]: r for r in card_state_of(df).collect()}
     folds = {}
     for _, card, t, amt, cat in rows:
-        folds.setdefault(card, CardFold()).record(_epoch(t), amt, cat)
+        folds.setdefault(card, CardHistory()).add(_epoch(t), amt, cat)
     for card, fold in folds.items():
         g = got[card]
         assert g["n_total"] == fold.n_total
         assert g["sum_total"] == pytest.approx(fold.sum_total)
         assert g["last_ts"] == fold.last_ts and g["prev_distinct_ts"] == fold.prev_distinct_ts
-        assert sorted((r["t"], r["amt"]) for r in g["recent"]) == sorted(fold.recent)
+        assert sorted((r["t"], r["amt"]) for r in g["recent"]) == sorted(fold.last_week())
         assert {e["category"]: e["first_t"] for e in g["category_first_seen"]} == fold.first_seen
 
 
@@ -52,7 +52,7 @@ def test_state_expressions_equal_fold(spark):
     state = card_state_of(df)
     folds = {}
     for _, card, t, amt, cat in hist:
-        folds.setdefault(card, CardFold()).record(_epoch(t), amt, cat)
+        folds.setdefault(card, CardHistory()).add(_epoch(t), amt, cat)
     last = max(r[2] for r in hist)
     probe_rows = [(p[0], p[1], last + dt.timedelta(hours=i), p[3], p[4]) for i, p in enumerate(probes)]
     probe_rows.append(("same", 1, max(r[2] for r in hist if r[1] == 1), 5.0, "a"))  # same second as latest
@@ -62,7 +62,7 @@ def test_state_expressions_equal_fold(spark):
     ).collect()
     for r in got:
         src = next(p for p in probe_rows if p[0] == r["trans_num"])
-        want = folds[src[1]].features(_epoch(src[2]), src[3], src[4])
+        want = folds[src[1]].before(_epoch(src[2]), src[3], src[4])
         for c in HISTORY_FEATURES:
             w = want[c]
             assert (r[c] is None and w is None) or r[c] == pytest.approx(w, rel=1e-12), (c, r[c], w)
@@ -104,12 +104,12 @@ def test_request_validation(spark):
 
 
 def test_fold_rejects_nothing_itself_but_orders_ties():
-    f = CardFold()
-    f.record(100.0, 10.0, "a")
-    same = f.features(100.0, 5.0, "a")
+    f = CardHistory()
+    f.add(100.0, 10.0, "a")
+    same = f.before(100.0, 5.0, "a")
     assert same["card_txn_number"] == 0 and same["secs_since_last_txn"] is None
     assert same["is_new_category_for_card"] == 1
-    later = f.features(160.0, 5.0, "a")
+    later = f.before(160.0, 5.0, "a")
     assert later["card_txn_number"] == 1 and later["secs_since_last_txn"] == 60.0
 
 
