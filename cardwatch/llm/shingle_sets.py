@@ -26,7 +26,7 @@ from cardwatch.sources.tables import read_table
 #: Parts compared of a set; with more parts, a pair at the very threshold is missed once in 10^12.
 PARTS = 64
 #: Sets that one task joins with each other; larger clusters are dealt out in pairs of such blocks.
-BLOCK = 4_000
+BLOCK = 1_000
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -82,38 +82,45 @@ def tree_links(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     shared = np.array(shared)
     need, groups, children = similarity / (1 + similarity), Groups(len(sets)), {}
 
-    def below(low: int, high: int) -> tuple[int, list[tuple[int, int]]]:
+    def below(low: int, high: int) -> tuple[int, np.ndarray, np.ndarray]:
         """Where the common beginning of sets low .. high-1 ends, and the parts into which they then fall."""
         if (low, high) not in children:
             if high - low == 1:
-                children[low, high] = (int(lengths[low]), [])
+                children[low, high] = (int(lengths[low]), np.empty(0, int), np.empty(0, int))
             else:
                 inner = shared[low + 1 : high]
                 end = int(inner.min())
-                edges = [low, *(np.flatnonzero(inner == end) + low + 1).tolist(), high]
-                children[low, high] = (end, list(zip(edges[:-1], edges[1:])))
+                edges = np.array([low, *(np.flatnonzero(inner == end) + low + 1), high])
+                children[low, high] = (end, edges[:-1], edges[1:])
         return children[low, high]
 
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    elements = np.unique(np.concatenate(sets), return_inverse=True)[1] if sets else np.empty(0, int)
     for i, own in enumerate(sets):
+        if (groups.of[i:] == groups.of[i]).all():
+            continue
+        held = np.zeros(elements.max() + 1, bool)
+        held[elements[offsets[i] : offsets[i + 1]]] = True
+        common = np.concatenate([[0], np.cumsum(held[elements])])  # so a run's overlap with this set is one subtraction
         stack = [(0, len(sets), 0, 0)]
         while stack:
             low, high, start, overlap = stack.pop()
-            if high <= i + 1 or (groups.of[low:high] == groups.of[i]).all():  # met before, or linked already
+            if (groups.of[low:high] == groups.of[i]).all():
                 continue
-            end, parts = below(low, high)
-            if len(run := sets[low][start:end]):
-                places = np.searchsorted(own, run)
-                overlap += int((own[np.minimum(places, len(own) - 1)] == run).sum())
+            end, lows, highs = below(low, high)
+            overlap += int(common[offsets[low] + end] - common[offsets[low] + start])
             left = len(own) - int(np.searchsorted(own, sets[low][end - 1], "right")) if end else len(own)
             # The length, of those below, that could still come closest.
             inside = lengths[low:high]
             best = min(max(end + left, int(inside.min())), int(inside.max()))
             if overlap + min(best - end, left) < need * (len(own) + best) - 1e-6:
                 continue
-            if high - low == 1:
-                groups.join(i, np.array([low]))
-            else:
-                stack.extend((a, b, end, overlap) for a, b in parts)
+            later = highs > i + 1  # others met this set before
+            single = later & (highs - lows == 1)
+            leaves = lows[single]
+            shares = overlap + common[offsets[leaves + 1]] - common[offsets[leaves] + end]
+            groups.join(i, leaves[shares >= need * (len(own) + lengths[leaves]) - 1e-6])
+            stack.extend((a, b, end, overlap) for a, b in zip(lows[later & ~single].tolist(), highs[later & ~single].tolist()))
     result = np.empty(len(sets), int)
     result[order] = np.array(order)[groups.of]
     return result
