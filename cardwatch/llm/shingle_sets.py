@@ -27,6 +27,8 @@ from cardwatch.sources.tables import read_table
 PARTS = 64
 #: Sets that one task joins with each other; larger clusters are dealt out in pairs of such blocks.
 BLOCK = 1_000
+#: Sets of at most FEW elements are cut into parts in WAYS ways, since the one part in which two agree may be too small.
+FEW, WAYS = 80, 8
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -54,18 +56,20 @@ def part_keys(found: np.ndarray, similarity: float, least: int) -> np.ndarray:
         return np.empty(0, np.int64)
     ratio = similarity**-3
     own = int(math.log(size + 0.5) / math.log(ratio))
-    for group in (own, own + 1):
-        smallest, largest = ratio**group - 0.5, ratio ** (group + 1)
-        parts = int(2 * largest * (1 - similarity) / (1 + similarity) + 1e-6) + 1
-        if parts == 1 or size < similarity * smallest - 1:
-            continue
-        edges = [(i << 64) // parts for i in range(min(parts, PARTS) + 1)]
-        cuts = np.searchsorted(found, np.array([min(e, (1 << 64) - 1) for e in edges], np.uint64))
-        if parts <= PARTS:
-            cuts[-1] = size
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix64(found))])
-        labels = np.arange(len(cuts) - 1, dtype=np.uint64) + np.uint64(group << 20)
-        keys.append(mix64(sums[cuts[1:]] - sums[cuts[:-1]] + mix64(labels))[np.diff(cuts) >= least])
+    for way in range(WAYS if size <= FEW else 1):
+        spread = np.sort(mix64(found + np.uint64(way))) if way else found
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix64(spread))])
+        for group in (own, own + 1):
+            smallest, largest = ratio**group - 0.5, ratio ** (group + 1)
+            parts = int(2 * largest * (1 - similarity) / (1 + similarity) + 1e-6) + 1
+            if parts == 1 or size < similarity * smallest - 1:
+                continue
+            edges = [(i << 64) // parts for i in range(min(parts, PARTS) + 1)]
+            cuts = np.searchsorted(spread, np.array([min(e, (1 << 64) - 1) for e in edges], np.uint64))
+            if parts <= PARTS:
+                cuts[-1] = size
+            labels = np.arange(len(cuts) - 1, dtype=np.uint64) + np.uint64((way << 40) + (group << 20))
+            keys.append(mix64(sums[cuts[1:]] - sums[cuts[:-1]] + mix64(labels))[np.diff(cuts) >= least])
     return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
 
 

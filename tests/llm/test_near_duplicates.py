@@ -108,3 +108,13 @@ def test_near_vectors_match_brute_force(spark, monkeypatch):
     assert np.mean([found[i]["component_id"] == expected[i] for i in ids]) > 0.95
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in found.values())
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"), 0.9).count() == 0
+
+
+def test_short_sets_at_the_threshold_share_a_part():
+    """Where few elements fall into each part, several ways to cut make up for parts that are too small."""
+    numbers = np.random.default_rng(5)
+    for common, apart in ((16, 2), (32, 4)):
+        for _ in range(300):
+            x = numbers.integers(0, 1 << 64, common + 2 * apart, dtype=np.uint64)
+            a, b = np.sort(x[: common + apart]), np.sort(np.concatenate([x[:common], x[common + apart :]]))
+            assert np.intersect1d(*(shingle_sets.part_keys(s, 0.8, 3) for s in (a, b))).size
