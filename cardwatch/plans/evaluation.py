@@ -129,6 +129,43 @@ def monthly_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def threshold_backtest_of(scored: DataFrame) -> DataFrame:
+    """Monthly test cost at the fixed ``threshold``, at one tuned on all earlier months, and at the month's own best.
+
+    ``scored`` holds one version's validation and test rows.  Each row is handed to every later
+    test month, so the work grows with the number of months.
+    """
+    rows = scored.withColumn("month", S.month_key("trans_ts"))
+    test = rows.where(F.col("split") == "test")
+    start = F.trunc("trans_ts", "month")
+    last = test.agg(F.max(start)).first()[0]
+    later = F.sequence(F.add_months(start, 1), F.lit(last).cast("date"), F.expr("interval 1 month"))
+    earlier = rows.where(start < F.lit(last)).select("score", "y", "amt", F.explode(later).alias("of"))
+    earlier = earlier.select("score", "y", "amt", F.date_format("of", "yyyy-MM").alias("month"))
+
+    def priced(name: str, at: DataFrame) -> DataFrame:
+        points = C.operating_points(at.where(F.col("threshold").isNotNull()), ["month"])
+        return points.select("month", F.col("threshold").alias(f"{name}_threshold"), F.col("total_cost").alias(f"{name}_cost"))
+
+    def tuned(on: DataFrame) -> DataFrame:
+        best = C.best_cost_of(C.cost_curve_of(on, ["month"]), ["month"]).select("month", "threshold")
+        return test.drop("threshold").join(best, "month")
+
+    months = test.groupBy("month").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("y") == 1).alias("fraud"))
+    return (
+        months.join(priced("fixed", test), "month", "left").join(priced("retuned", tuned(earlier)), "month", "left")
+        .join(priced("hindsight", tuned(test)), "month", "left")
+        .select("month", "rows", "fraud", *[f"{n}_{c}" for n in ("fixed", "retuned", "hindsight") for c in ("threshold", "cost")])
+    )
+
+
+def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Would tuning the champion's threshold anew before each month have cost less than keeping it?"""
+    champ = champion(spark, data_dir).select("version", "threshold")
+    scored = scored_sets(spark, data_dir).where(F.col("split").isin("validation", "test")).join(champ, "version")
+    return threshold_backtest_of(materialize(spark, scored, "backtest_rows"))
+
+
 def amount_threshold(split_rows: DataFrame) -> DataFrame:
     """Minimum-cost amount threshold learnt on validation rows (score := amount)."""
     val = split_rows.where(F.col("split") == "validation").select(
@@ -255,6 +292,40 @@ curve AS (
 )
 """
 
+# Every threshold is tried on every row, in place of running totals.
+THRESHOLD_BACKTEST_SQL = SCORED_SQL + """,
+champ AS (SELECT version, threshold FROM model_versions WHERE status = 'champion' ORDER BY CAST(version AS INTEGER) DESC LIMIT 1),
+mine AS (
+    SELECT strftime(trans_ts, '%Y-%m') AS month, split, score, y, CAST(amt AS DECIMAL(18, 2)) AS amt, threshold
+    FROM scored JOIN champ USING (version) WHERE split IN ('validation', 'test')
+),
+months AS (
+    SELECT month, count(*) AS rows, count_if(y = 1) AS fraud, any_value(threshold) AS t FROM mine WHERE split = 'test' GROUP BY month
+),
+basis AS (
+    SELECT m.month, 'retuned' AS kind, r.score, r.y, r.amt FROM months m JOIN mine r ON r.month < m.month
+    UNION ALL SELECT month, 'hindsight', score, y, amt FROM mine WHERE split = 'test'
+),
+tried AS (SELECT month, kind, score AS t FROM basis UNION SELECT month, kind, CAST('infinity' AS DOUBLE) FROM basis),
+costs AS (
+    SELECT month, kind, t, sum(CASE WHEN y = 1 AND score < t THEN amt WHEN y <> 1 AND score >= t THEN 5 ELSE 0 END) AS cost
+    FROM tried JOIN basis USING (month, kind) GROUP BY ALL
+),
+chosen AS (
+    SELECT month, kind, t FROM costs QUALIFY row_number() OVER (PARTITION BY month, kind ORDER BY cost, t DESC) = 1
+    UNION ALL SELECT month, 'fixed', t FROM months WHERE t IS NOT NULL
+),
+priced AS (
+    SELECT month, kind, t, sum(CASE WHEN y = 1 AND score < t THEN amt WHEN y <> 1 AND score >= t THEN 5 ELSE 0 END) AS cost
+    FROM chosen c JOIN (SELECT month, score, y, amt FROM mine WHERE split = 'test') USING (month) GROUP BY ALL
+)
+SELECT month, any_value(rows) AS rows, any_value(fraud) AS fraud,
+       max(p.t) FILTER (kind = 'fixed') AS fixed_threshold, CAST(max(cost) FILTER (kind = 'fixed') AS DOUBLE) AS fixed_cost,
+       max(p.t) FILTER (kind = 'retuned') AS retuned_threshold, CAST(max(cost) FILTER (kind = 'retuned') AS DOUBLE) AS retuned_cost,
+       max(p.t) FILTER (kind = 'hindsight') AS hindsight_threshold, CAST(max(cost) FILTER (kind = 'hindsight') AS DOUBLE) AS hindsight_cost
+FROM months m JOIN priced p USING (month) GROUP BY month
+"""
+
 COST_CURVE_SQL = SCORED_SQL + """
 SELECT version, split, threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp,
        CAST(fn AS BIGINT) AS fn, CAST(tn AS BIGINT) AS tn, CAST(caught AS DOUBLE) AS caught_amount,

@@ -18,6 +18,7 @@ from cardwatch.functions import scalars as S
 from cardwatch.operators.history import card_history
 from cardwatch.session import materialize, run_dir
 from cardwatch.sources.load import TRANSACTIONS_SQL, transactions
+from cardwatch.sources.tables import read_table
 
 ID_COLUMNS = ["trans_num", "cc_num", "trans_ts", "source", "is_fraud", "gender"]
 STATIC_COLUMNS = [
@@ -161,6 +162,18 @@ def card_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def busy_card_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card history where one card makes a third of all transactions (``busy_card_txns``)."""
+    txns = read_table(spark, data_dir, "busy_card_txns").withColumn("trans_ts", F.col("trans_ts").cast("timestamp_ntz"))
+    hist = card_history(txns, carry=["trans_ts"], row_id="txn_id")
+    return hist.select(
+        "txn_id", *[F.col(f"card_txn_count_{w}").cast("long").alias(f"card_txn_count_{w}") for w in ("1h", "24h", "7d")],
+        "card_amt_sum_24h", F.col("card_txn_number").cast("long").alias("card_txn_number"), "card_avg_amt_prior",
+        "amt_to_card_avg_ratio", "secs_since_last_txn",
+        (F.col("category_txns_prior") == 0).cast("tinyint").alias("is_new_category_for_card"),
+    )
+
+
 def new_category_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a transaction is its card's first in its exact category text."""
     hist = card_history(transactions(spark, data_dir), carry=["trans_ts"])
@@ -301,6 +314,19 @@ SELECT trans_num, card_txn_count_1h, card_txn_count_24h, card_txn_count_7d, card
 FROM feats
 """
 
+BUSY_CARD_WINDOWS_SQL = """
+WITH pasts AS (
+    SELECT now.txn_id, past.amt AS spent, epoch(now.trans_ts) - epoch(past.trans_ts) AS ago, past.category = now.category AS alike
+    FROM busy_card_txns now JOIN busy_card_txns past ON past.cc_num = now.cc_num AND past.trans_ts < now.trans_ts
+)
+SELECT t.txn_id, count(*) FILTER (ago <= 3600) AS card_txn_count_1h, count(*) FILTER (ago <= 86400) AS card_txn_count_24h,
+       count(*) FILTER (ago <= 604800) AS card_txn_count_7d, coalesce(sum(spent) FILTER (ago <= 86400), 0) AS card_amt_sum_24h,
+       count(ago) AS card_txn_number, avg(spent) AS card_avg_amt_prior,
+       any_value(t.amt) / nullif(avg(spent), 0) AS amt_to_card_avg_ratio, min(ago) AS secs_since_last_txn,
+       CAST(count(*) FILTER (alike) = 0 AS TINYINT) AS is_new_category_for_card
+FROM busy_card_txns t LEFT JOIN pasts USING (txn_id) GROUP BY t.txn_id
+"""
+
 NEW_CATEGORY_FLAG_SQL = FEATURES_SQL + """
 SELECT trans_num, category_txns_prior, is_new_category_for_card FROM feats
 """

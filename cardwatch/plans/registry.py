@@ -6,7 +6,7 @@ with its validation tags and status); versions compare as numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.session import run_dir
@@ -121,6 +121,21 @@ def tuning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def top_trials(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` best completed tuning trials of each family with their parameters (ties: lowest trial_no)."""
+    done = read_table(spark, data_dir, "tuning_trials").where((F.col("state") == "COMPLETE") & F.col("value").isNotNull())
+    best_first = Window.partitionBy("family").orderBy(F.col("value").desc(), "trial_no")
+    ranked = done.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= n)
+    return ranked.select("family", "rank", "trial_no", "value", "params", "data_checksum")
+
+
+TOP_TRIALS_SQL = """
+SELECT family, CAST(row_number() OVER best AS INTEGER) AS rank, trial_no, value, params, data_checksum
+FROM tuning_trials WHERE state = 'COMPLETE' AND value IS NOT NULL
+WINDOW best AS (PARTITION BY family ORDER BY value DESC, trial_no)
+QUALIFY row_number() OVER best <= 10
+"""
+
 LATEST_PER_FAMILY_SQL = """
 SELECT family, version, created_at, status FROM (
     SELECT *, row_number() OVER (PARTITION BY family ORDER BY created_at DESC, CAST(version AS BIGINT) DESC) AS r

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "card_txns", "txn_scores", "txn_requests", "scoring_log", "analyst_notes",
-    "model_versions", "tuning_trials", "category_names",
+    "model_versions", "tuning_trials", "category_names", "busy_card_txns",
 ]
 
 
