@@ -91,23 +91,27 @@ def factor_values(wide: DataFrame) -> DataFrame:
     return wide.withColumn("factors", groups)
 
 
-def top_factors_of(wide: DataFrame, n: int = 5, exclude_protected: bool = True) -> DataFrame:
-    """Per row, the n strongest factor groups by |value| (ties by group order), with direction.
+def ranked_factors(n: int = 5, exclude_protected: bool = True) -> F.Column:
+    """The n strongest of a row's ``factors`` by |value| (ties by group order), strongest first.
 
     Ranked inside each row by sorting its factor array: no shuffle.
     """
     factors = F.col("factors")
     if exclude_protected:
         factors = F.filter(factors, lambda f: ~f["factor"].isin(*PROTECTED_GROUPS))
-    ranked = F.slice(
+    return F.slice(
         F.sort_array(F.transform(factors, lambda f: F.struct(
             (-F.abs(f["value"])).alias("_key"), f["group_no"].alias("group_no"), f["factor"].alias("factor"),
             f["value"].alias("value"),
         ))), 1, n,
     )
+
+
+def top_factors_of(wide: DataFrame, n: int = 5, exclude_protected: bool = True) -> DataFrame:
+    """One row per transaction and strongest factor group, with direction."""
     return (
         factor_values(wide)
-        .select("trans_num", F.posexplode(ranked).alias("_pos", "f"))
+        .select("trans_num", F.posexplode(ranked_factors(n, exclude_protected)).alias("_pos", "f"))
         .select(
             "trans_num", (F.col("_pos") + 1).cast("int").alias("rank"), F.col("f.factor").alias("factor"),
             F.col("f.value").alias("value"),
@@ -116,6 +120,24 @@ def top_factors_of(wide: DataFrame, n: int = 5, exclude_protected: bool = True)
     )
 
 
+def decision_reasons(wide: DataFrame) -> DataFrame:
+    """What speaks for and against each decision (needs contributions, score and flagged): never 'block'.
+
+    Reasons are the first three factors that point with the decision or, when none does, the first three of all.
+    """
+    points_with = lambda f: (f["value"] > 0) == F.col("flagged")
+    ranked = factor_values(wide).withColumn("ranked", ranked_factors())
+    fitting = F.filter("ranked", points_with)
+    reasons = F.slice(F.when(F.size(fitting) > 0, fitting).otherwise(F.col("ranked")), 1, 3)
+    return ranked.select(
+        "trans_num", "score",
+        F.when(F.col("flagged"), "flagged").otherwise("approved").alias("decision"),
+        F.transform(reasons, lambda f: f["factor"]).alias("reasons"),
+        F.try_element_at(F.filter("ranked", lambda f: ~points_with(f)), F.lit(1))["factor"].alias("counter_reason"),
+        F.when(F.col("flagged"), "review").otherwise("approve").alias("recommended_action"),
+    )
+
+
 def waterfall_of(top: DataFrame, wide: DataFrame, base: float) -> DataFrame:
     """Base, top factors, the rest, and the final log-odds, as ordered steps per row."""
     score_logit = wide.select("trans_num", logit("score").alias("_final"))
