@@ -77,7 +77,7 @@ def cost_curve_of(scored: DataFrame, group: list[str], fp_cost: float = FALSE_PO
     Columns: group..., threshold, tp, fp, fn, tn, caught_amount, missed_amount, cost,
     plus n_fraud / n_legit at that exact score (0 on the +inf row).
     """
-    per_score = score_profile(scored, group)
+    per_score = materialize(scored.sparkSession, score_profile(scored, group), "score_profile")
     cum = running_totals(per_score, group, "score", ["n_fraud", "n_legit", "amt_fraud"], descending=True)
     totals = per_score.groupBy(*group).agg(
         F.sum("n_fraud").alias("P"), F.sum("n_legit").alias("N"), F.sum("amt_fraud").alias("_total_amt")

@@ -5,8 +5,8 @@ global running total (every threshold of a cost curve, every value of an
 empirical distribution) would then run on a single core.  Instead:
 
 1. the key range of each group is cut into ``buckets`` slices at approximate
-   quantiles of the key (one small aggregate; the edges become literals of a
-   per-group array, so recomputation gives the same buckets);
+   quantiles of the key (one small aggregate, stored so that every branch and
+   every repeated task sees the same buckets);
 2. running totals are computed inside each (group, bucket) partition;
 3. the totals of earlier buckets come from a per-(group, bucket) aggregate —
    ``groups x buckets`` rows — prefix-summed and joined back on
@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.session import materialize
+
 
 def running_totals(
     df: DataFrame,
@@ -37,9 +39,8 @@ def running_totals(
     at or before this row's key in the chosen order (``inclusive``) or strictly before.
     """
     probs = [i / buckets for i in range(1, buckets)]
-    edges = df.groupBy(*group).agg(
-        F.percentile_approx(key, probs, 10_000).alias("_edges")
-    )
+    edges = df.groupBy(*group).agg(F.percentile_approx(key, probs, 10_000).alias("_edges"))
+    edges = materialize(df.sparkSession, edges, "slice_edges")
     keyed = df.join(edges, group, "left") if group else df.crossJoin(edges)
     # number of edges at or below the key: a bucket id increasing with the key
     bucket = F.size(F.filter("_edges", lambda e: e <= F.col(key)))

@@ -45,3 +45,17 @@ def stream_table(spark: SparkSession, path: str, files_per_batch: int = 1) -> Da
     if store.getFileStatus(where).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+
+
+def first_lines(spark: SparkSession, path: str) -> dict[str, str | None]:
+    """The first line of each data file at or below ``path``; none for an empty file."""
+    store, where = _located(spark, path)
+    files, lines = store.listFiles(where, True), {}
+    while files.hasNext():
+        file = files.next().getPath()
+        if file.getName().startswith(("_", ".")):
+            continue
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(store.open(file), "UTF-8"))
+        lines[file.toString()] = reader.readLine()
+        reader.close()
+    return lines
