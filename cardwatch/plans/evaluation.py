@@ -61,7 +61,9 @@ def champion(spark: SparkSession, data_dir: str) -> DataFrame:
 def champion_scored(spark: SparkSession, data_dir: str, split: str = "test") -> DataFrame:
     """Champion scored set on one split, with the champion's registered threshold."""
     champ = champion(spark, data_dir).select("version", "threshold")
-    return scored_sets(spark, data_dir).where(F.col("split") == split).join(champ, "version")
+    own = read_table(spark, data_dir, "txn_scores").join(champ, "version").dropDuplicates(["trans_num", "version"])
+    rows = split_features(spark, data_dir).where(F.col("split") == split)
+    return scored_sets_from(own, rows).join(champ, "version")
 
 
 # ---------------------------------------------------------------- queries
