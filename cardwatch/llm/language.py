@@ -20,8 +20,8 @@ from cardwatch.session import materialize, ship_package
 from cardwatch.sources.tables import read_table
 
 BITS = 14
-#: About so many rows with a declared language, chosen by a hash of their id, teach the text model.
-SAMPLE_ROWS = 6_000
+#: About so many rows of each declared language, chosen by a hash, teach the text model; all rows of a rarer one.
+SAMPLE_ROWS = 1_500
 #: The name for text that is in none of the languages.
 UNKNOWN = "und"
 #: A text counts as at most so many independent trigrams, since neighbours overlap.
@@ -31,13 +31,18 @@ SMOOTHING = 20.0
 
 
 def text_model(rows: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Learn from a bounded sample of ``rows`` (id, text, declared): languages, and log-probabilities by trigram and language.
+    """Learn from ``rows`` (id, text, declared): languages, and log-probabilities by trigram and language.
 
+    Every language declared for a text is known, however rare; a bounded sample of each one's texts is read.
     The last column, for unknown languages, gives every trigram the same probability.
     """
-    labelled = rows.where("declared is not null and text is not null")
-    share = min(1.0, SAMPLE_ROWS / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)) + 1))
+    place = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 40))
+    labelled = rows.where("declared is not null and text is not null").withColumn("place", place)
+    found = labelled.groupBy("declared").agg(F.count("*").alias("n"), F.min("place").alias("first")).collect()
+    # Up to the first place at least, so that no language is without a text.
+    last = [(r["declared"], max(r["first"], (SAMPLE_ROWS << 40) // r["n"])) for r in found]
+    last = rows.sparkSession.createDataFrame(last, "declared string, last long")
+    sample = labelled.join(F.broadcast(last), "declared").where("place <= last").select("declared", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -48,7 +53,7 @@ def text_model(rows: DataFrame) -> tuple[list[str], np.ndarray]:
         yield pa.RecordBatch.from_pydict({"declared": pa.array(list(totals), pa.string()), "counts": pa.array([t.tobytes() for t in totals.values()], pa.binary())})
 
     totals: dict[str, np.ndarray] = {}
-    for row in sample.repartition(8).mapInArrow(count, "declared string, counts binary").collect():
+    for row in sample.repartition(8).mapInArrow(count, "declared string, counts binary").toLocalIterator():
         totals[row["declared"]] = totals.get(row["declared"], 0) + np.frombuffer(row["counts"], np.int64)
     names = sorted(totals)
     counts = np.array([totals[n] for n in names] or np.empty((0, 1 << BITS))) + 0.05
@@ -56,8 +61,10 @@ def text_model(rows: DataFrame) -> tuple[list[str], np.ndarray]:
     return [*names, UNKNOWN], np.vstack([logs, np.full((1, 1 << BITS), -BITS * np.log(2))]).T.astype(np.float32)
 
 
-def _shares(scored: DataFrame, by: list[str], names: list[str]) -> DataFrame:
-    return scored.groupBy(*by).agg(*[F.sum(F.col("p")[i]).alias(f"n{i}") for i in range(len(names))])
+def _shares(scored: DataFrame, by: list[str], n: int) -> DataFrame:
+    """Number of rows, and what of it falls to each of the ``n`` languages."""
+    sums = scored.groupBy(*by).agg(F.count("*").alias("rows"), *[F.sum(F.col("p")[i]).alias(f"n{i}") for i in range(n)])
+    return sums.select(*by, "rows", F.array(*[f"n{i}" for i in range(n)]).alias("counts"))
 
 
 def identify(rows: DataFrame, text: Column, declared: Column, suffix: Column, host: Column, domain: Column) -> DataFrame:
@@ -88,36 +95,32 @@ def identify(rows: DataFrame, text: Column, declared: Column, suffix: Column, ho
     types = f"id {kind}, declared string, suffix string, host string, domain string, has_text boolean, p array<double>"
     scored = materialize(rows.sparkSession, given.mapInArrow(score, types), "language_scores")
     texts = scored.where("has_text")
-    whole = _shares(texts, [], names).first()
-    totals = [whole[i] or 0.0 for i in range(n)]
-    overall = [(t + 1) / (sum(totals) + n) for t in totals]
-
-    smoothed = lambda counts, prior: [(c + SMOOTHING * p) / (sum(counts, F.lit(0.0)) + SMOOTHING) for c, p in zip(counts, prior)]
-    counts = [F.coalesce(F.col(f"n{i}"), F.lit(0.0)) for i in range(n)]
-    domains = _shares(texts.where("domain is not null"), ["domain"], names)
-    domains = domains.select("domain", F.array(*smoothed(counts, map(F.lit, overall))).alias("of_domain"))
-    hosts = _shares(texts.where("host is not null"), ["host", "domain"], names).join(domains, "domain", "left")
-    above = [F.coalesce(F.col("of_domain")[i], F.lit(overall[i])) for i in range(n)]
-    hosts = hosts.select("host", F.col("domain").alias("of"), F.array(*smoothed(counts, above)).alias("prior"))
+    whole = _shares(texts, [], n).first()
+    totals = [t or 0.0 for t in whole["counts"]]
+    overall = F.lit([(t + 1) / (sum(totals) + n) for t in totals])
+    ones = F.lit([1.0] * n)
+
+    smoothed = lambda prior: F.zip_with("counts", prior, lambda c, p: (c + SMOOTHING * p) / (F.col("rows") + SMOOTHING))
+    domains = _shares(texts.where("domain is not null"), ["domain"], n).select("domain", smoothed(overall).alias("of_domain"))
+    hosts = _shares(texts.where("host is not null"), ["host", "domain"], n).join(domains, "domain", "left")
+    hosts = hosts.select("host", F.col("domain").alias("of"), smoothed(F.coalesce("of_domain", overall)).alias("prior"))
 
     def likelihood(of: str) -> DataFrame:
         """How often texts of each language come with a value of the column, smoothed to its overall share."""
-        found = _shares(texts.where(F.col(of).isNotNull()), [of], names)
-        share = sum(counts, F.lit(0.0)) / F.lit(max(1.0, sum(totals)))
-        each = [(c + SMOOTHING * share) / F.lit(t + SMOOTHING) for c, t in zip(counts, totals)]
-        return found.select(of, F.array(*each).alias(f"by_{of}"))
+        share = F.col("rows") / F.lit(max(1.0, sum(totals)))
+        each = F.zip_with("counts", F.lit(totals), lambda c, t: (c + SMOOTHING * share) / (t + SMOOTHING))
+        return _shares(texts.where(F.col(of).isNotNull()), [of], n).select(of, each.alias(f"by_{of}"))
 
     fused = (
         scored.join(likelihood("declared"), "declared", "left").join(likelihood("suffix"), "suffix", "left")
         .join(hosts, (scored["host"] == hosts["host"]) & scored["domain"].eqNullSafe(hosts["of"]), "left")
     )
-    odds = [
-        (F.when(F.col("has_text"), F.col("p")[i]).otherwise(1.0) + 1e-9) * F.coalesce(F.col("by_declared")[i], F.lit(1.0))
-        * F.coalesce(F.col("by_suffix")[i], F.lit(1.0)) * F.coalesce(F.col("prior")[i], F.lit(overall[i]))
-        for i in range(n)
-    ]
-    ranked = F.array_max(F.array(*[F.struct(o.alias("odds"), F.lit(name).alias("language")) for o, name in zip(odds, names)]))
-    out = fused.select(F.col("id").alias(first), "has_text", ranked.alias("best"), sum(odds, F.lit(0.0)).alias("all"))
+    odds = F.transform(F.when(F.col("has_text"), F.col("p")).otherwise(ones), lambda p: p + 1e-9)
+    for evidence in (F.coalesce("by_declared", ones), F.coalesce("by_suffix", ones), F.coalesce("prior", overall)):
+        odds = F.zip_with(odds, evidence, lambda a, b: a * b)
+    ranked = F.array_max(F.zip_with("odds", F.lit(names), lambda o, name: F.struct(o.alias("odds"), name.alias("language"))))
+    out = fused.select(F.col("id").alias(first), "has_text", odds.alias("odds"))
+    out = out.select(first, "has_text", ranked.alias("best"), F.aggregate("odds", F.lit(0.0), lambda a, o: a + o).alias("all"))
     probability = F.col("best.odds") / F.col("all")
     kept = F.col("has_text") & (F.col("best.language") != UNKNOWN) & (probability > 0.5)
     return out.select(first, F.col("best.language").alias("language"), probability.alias("probability"), kept.alias("kept"))

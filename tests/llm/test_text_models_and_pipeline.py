@@ -33,6 +33,17 @@ def test_evidence_decides_the_language(spark):
     assert language.identify_pages(pages.limit(0)).count() == 0
 
 
+def test_rare_languages_are_known(spark, monkeypatch):
+    """Many rows of one language don't hide another with a few, nor many rare ones."""
+    monkeypatch.setattr(language, "SAMPLE_ROWS", 40)
+    rng = random.Random(3)
+    rows = [(i, invented("aa", 20, rng), "aa", "x") for i in range(3000)] + [(5000 + i, invented("bb", 40, rng), "bb", "x") for i in range(5)]
+    for k in range(60):  # invented languages with letters of their own
+        rows.append((6000 + k, " ".join("".join(rng.choices([chr(0x4E00 + 9 * k + j) for j in range(9)], k=4)) for _ in range(30)), f"q{k}", "x"))
+    found = {r["doc_id"]: r for r in language.identify_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert [i for i, _, name, _ in rows if found[i]["language"] != name or not found[i]["kept"]] == []
+
+
 def test_quality_agrees_with_held_out_labels(spark, sf01):
     """The labels in the table play no part in training."""
     found = quality.document_quality(spark, sf01).select("doc_id", "kept")
