@@ -146,6 +146,12 @@ def identify_documents(docs: DataFrame) -> DataFrame:
     return identify(docs, F.col("text"), F.col("lang"), nothing, F.col("source"), nothing)
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Language of every document, and whether to keep it."""
-    return identify_documents(read_table(spark, data_dir, "documents"))
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document and every web page, and whether to keep it.
+
+    A document's row has its doc_id and no page_id, a page's row the other way round.
+    """
+    documents = identify_documents(read_table(spark, data_dir, "documents"))
+    pages = identify_pages(read_table(spark, data_dir, "pages"))
+    found = documents.unionByName(pages, allowMissingColumns=True)
+    return found.select("doc_id", "page_id", "language", "probability", "kept")

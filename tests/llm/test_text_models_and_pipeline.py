@@ -33,6 +33,16 @@ def test_evidence_decides_the_language(spark):
     assert language.identify_pages(pages.limit(0)).count() == 0
 
 
+def test_documents_and_pages_get_a_language(spark, sf01):
+    found = language.corpus_languages(spark, sf01).toPandas()
+    pages = spark.read.parquet(os.path.join(sf01, "pages.parquet")).selectExpr("page_id", "regexp_extract(html, 'lang=\"([a-z]+)', 1) as declared").toPandas()
+    documents = spark.read.parquet(os.path.join(sf01, "documents.parquet")).toPandas()
+    assert sorted(found["doc_id"].dropna()) == sorted(documents["doc_id"])
+    assert sorted(found["page_id"].dropna()) == sorted(pages["page_id"])
+    both = pages[pages["declared"] != ""].merge(found, on="page_id")
+    assert len(both) and (both["declared"] == both["language"]).mean() > 0.9
+
+
 def test_rare_languages_are_known(spark, monkeypatch):
     """Many rows of one language don't hide another with a few, nor many rare ones."""
     monkeypatch.setattr(language, "SAMPLE_ROWS", 40)
