@@ -29,6 +29,8 @@ PARTS = 64
 BLOCK = 1_000
 #: Sets of at most FEW elements are cut into parts in WAYS ways, since the one part in which two agree may be too small.
 FEW, WAYS = 80, 8
+#: In sets of about so many elements or fewer any equal part counts, since often none has more than one or two.
+SMALL = 10
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -50,7 +52,10 @@ def identity(found: np.ndarray) -> int | None:
 
 
 def part_keys(found: np.ndarray, similarity: float, least: int) -> np.ndarray:
-    """Hashes of parts of the set.  Sets of at least this similarity have one in common, if parts of ``least`` elements do."""
+    """Hashes of parts of the set.  Sets of at least this similarity have one in common, if parts of ``least`` elements do.
+
+    For small sets parts of one element are enough.
+    """
     size, keys = len(found), []
     if not size:
         return np.empty(0, np.int64)
@@ -69,7 +74,7 @@ def part_keys(found: np.ndarray, similarity: float, least: int) -> np.ndarray:
             if parts <= PARTS:
                 cuts[-1] = size
             labels = np.arange(len(cuts) - 1, dtype=np.uint64) + np.uint64((way << 40) + (group << 20))
-            keys.append(mix64(sums[cuts[1:]] - sums[cuts[:-1]] + mix64(labels))[np.diff(cuts) >= least])
+            keys.append(mix64(sums[cuts[1:]] - sums[cuts[:-1]] + mix64(labels))[np.diff(cuts) >= (1 if smallest <= SMALL else least)])
     return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
 
 
@@ -135,8 +140,9 @@ def near_groups(docs: DataFrame, n: int, similarity: float, least_part: int = 1)
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id reachable by links.  A text without
     words, or null, links with nothing.  Rows that repeat an id are rows of their own.  Other columns
-    are not read.  ``least_part`` above 1 ignores smaller equal parts: where many short documents
-    share passages clusters stay small, but a pair just at the threshold may be missed.
+    are not read.  ``least_part`` above 1 ignores smaller equal parts, but not of sets of up to ``SMALL``
+    shingles: where many short documents share passages clusters stay small, but a pair just at the
+    threshold may be missed.
     """
     ship_package(docs.sparkSession)
     spark = docs.sparkSession

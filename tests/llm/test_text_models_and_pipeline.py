@@ -70,6 +70,16 @@ def test_quality_of_odd_rows(spark, docs):
     assert quality.score_quality(docs.limit(0)).count() == 0
 
 
+def test_near_copies_of_short_texts_go(spark):
+    """Made-up texts of 6 to 15 words, each with a copy that has one word more."""
+    rng = random.Random(8)
+    texts = [[f"w{rng.randrange(10**9)}" for _ in range(6 + i % 10)] for i in range(1500)]
+    rows = [(2 * i + k, " ".join([*words, *["more"] * k])) for i, words in enumerate(texts) for k in (0, 1)]
+    left = {r["doc_id"] for r in corpus_pipeline.distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()}
+    # n words have n - 4 shingles of five words, and the copy one more.
+    assert left == {2 * i + k for i, words in enumerate(texts) for k in (0, 1) if k == 0 or (len(words) - 4) / (len(words) - 3) < 0.8}
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     """Documents invented for the test: copies, near copies, a common passage, and an empty text."""
