@@ -27,6 +27,8 @@ from cardwatch.sources.tables import read_table
 from cardwatch.streaming.card_state import HISTORY_FEATURES, card_state_of
 
 REQUEST_SCHEMA = "request_id long, received_at timestamp, body string"
+#: How many of a stream's latest progress reports Spark keeps; they are collected every second.
+KEPT_REPORTS = "spark.sql.streaming.numRecentProgressUpdates", "1000"
 
 
 @dataclass(frozen=True)
@@ -46,10 +48,11 @@ def champion(spark: SparkSession, data_dir: str, threshold: float | None = None)
     return Scorer(saved.saved_models(spark, data_dir, [version]), float(threshold))
 
 
-def run_scoring(spark: SparkSession, requests: DataFrame, state: DataFrame, scorer: Scorer, out: str) -> StreamingQuery:
+def run_scoring(spark: SparkSession, requests: DataFrame, state: DataFrame, scorer: Scorer, out: str) -> list[tuple]:
     """Score a stream of valid requests into ``out``/scored, and wait until all that has arrived is done.
 
     A later call with the same folder goes on from its checkpoint: the sink's log lets each row in once.
+    Returns number, start, rows and duration (ms) of each micro-batch that had rows.
     """
     found = card_feature_stream(spark, requests, state)
     rows = found.select("request_id", "trans_num", "status", "recorded", *static_feature_columns(), *HISTORY_FEATURES)
@@ -60,24 +63,37 @@ def run_scoring(spark: SparkSession, requests: DataFrame, state: DataFrame, scor
         "request_id", "trans_num", "status", "recorded", score.alias("score"), F.lit(scorer.threshold).alias("threshold"),
         flagged.alias("flagged"), F.when(flagged, "flagged").when(~flagged, "approved").alias("decision"),
     )
-    query = (
-        decided.writeStream.format("parquet").option("path", os.path.join(out, "scored"))
-        .option("checkpointLocation", os.path.join(out, "checkpoint")).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return query
-
-
-def _score_requests(spark: SparkSession, data_dir: str, threshold: float | None, out: str) -> StreamingQuery:
+    name, most = KEPT_REPORTS
+    before = spark.conf.get(name)
+    spark.conf.set(name, most)
+    try:
+        return _micro_batches(
+            decided.writeStream.format("parquet").option("path", os.path.join(out, "scored"))
+            .option("checkpointLocation", os.path.join(out, "checkpoint")).trigger(availableNow=True).start()
+        )
+    finally:
+        spark.conf.set(name, before)
+
+
+def _micro_batches(query: StreamingQuery) -> list[tuple]:
+    """Wait for the end of ``query``, and collect its reports meanwhile, since Spark drops the early ones of a long run."""
+    found, ended = {}, False
+    while not ended:
+        ended = query.awaitTermination(1)
+        found |= {p.batchId: (p.batchId, p.timestamp, p.numInputRows, p.batchDuration) for p in query.recentProgress if p.numInputRows}
+    return list(found.values())
+
+
+def _score_requests(spark: SparkSession, data_dir: str, threshold: float | None, out: str) -> list[tuple]:
     state = materialize(spark, card_state(spark, data_dir), "state")
     parsed = parse_requests(request_stream(spark, data_dir))
     refused = (
         rejected_requests(parsed).writeStream.format("parquet").option("path", os.path.join(out, "quarantine"))
         .option("checkpointLocation", os.path.join(out, "checkpoint_quarantine")).trigger(availableNow=True).start()
     )
-    query = run_scoring(spark, valid_requests(parsed), state, champion(spark, data_dir, threshold), out)
+    batches = run_scoring(spark, valid_requests(parsed), state, champion(spark, data_dir, threshold), out)
     refused.awaitTermination()
-    return query
+    return batches
 
 
 def stream_scoring(spark: SparkSession, data_dir: str, threshold: float | None = None, out: str | None = None) -> DataFrame:
@@ -97,8 +113,7 @@ def stream_scoring(spark: SparkSession, data_dir: str, threshold: float | None =
 
 def stream_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, duration and rows per second of each micro-batch of the live scoring stream."""
-    query = _score_requests(spark, data_dir, None, run_dir(spark, "stream_latency"))
-    rows = [(p.batchId, p.timestamp, p.numInputRows, p.batchDuration) for p in query.recentProgress if p.numInputRows]
+    rows = _score_requests(spark, data_dir, None, run_dir(spark, "stream_latency"))
     batches = spark.createDataFrame(rows, "batch_id long, started_at string, requests long, duration_ms long")
     return batches.select(
         "batch_id", F.to_timestamp("started_at").alias("started_at"), "requests", "duration_ms",

@@ -129,3 +129,21 @@ def test_request_batches(spark, sf001, tmp_path):
     assert rows["recorded"].tolist() == [True, None, True, False, None, True, True]
     assert [math.isnan(s) for s in rows["score"]] == [False, True, False, False, True, False, False]
     assert rows["trans_num"].isna().tolist() == [False, True, False, False, False, False, False]
+
+
+def test_latency_of_every_micro_batch(spark, sf001, tmp_path):
+    """More micro-batches, one for each file, than the session keeps reports of."""
+    for name in ("card_txns", "model_versions", "model_nodes", "model_terms"):
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    requests = spark.read.parquet(os.path.join(sf001, "txn_requests.parquet")).limit(60)
+    requests.repartition(6).write.parquet(str(tmp_path / "txn_requests.parquet"))
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(kept)
+    spark.conf.set(kept, "3")
+    try:
+        rows = live.stream_latency(spark, str(tmp_path)).collect()
+        assert spark.conf.get(kept) == "3"
+    finally:
+        spark.conf.set(kept, before)
+    assert sorted(r["batch_id"] for r in rows) == list(range(6))
+    assert sum(r["requests"] for r in rows) == 60
