@@ -39,20 +39,23 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_private_roots: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """Root folder for materialised tables and checkpoints.
 
     Uses ``spark.checkpoint.dir`` from the session.  When it is unset and the
-    session runs in local mode, a new private folder is made and recorded in
-    the session; on a cluster an unset value is an error, because a
+    session runs in local mode, a new private folder is made for the
+    application; on a cluster an unset value is an error, because a
     machine-local folder would not survive the loss of an executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    app = spark.sparkContext.applicationId
+    root = spark.conf.get(CHECKPOINT_CONF, None) or _private_roots.get(app)
     if not root:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs")
-        root = tempfile.mkdtemp(prefix="cardwatch-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        root = _private_roots[app] = tempfile.mkdtemp(prefix="cardwatch-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
