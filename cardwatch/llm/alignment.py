@@ -29,8 +29,8 @@ from cardwatch.session import materialize, ship_package
 from cardwatch.sources.tables import read_table
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
-#: Links of the text pieces whose alignment a worker remembers (about 200 bytes each).
-REMEMBERED_LINKS = 1_000_000
+#: Links of the text pieces whose alignment a worker remembers (about 80 bytes each), and pieces that it aligns at once.
+REMEMBERED_LINKS, STEP_PIECES = 2_000_000, 50_000
 #: Bytes of the documents whose links are counted together, or one document if it is longer.
 BLOCK_BYTES = 4_000_000
 _CUT = re.compile(r"(?<=[^ ]) (?=\S)")
@@ -85,52 +85,60 @@ class Aligner:
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
-        self.shapes: list[tuple[int, int, int, int]] = []  # a-tokens, b-tokens, groups and links; no a-tokens where the bytes differ
-        self.links: list[np.ndarray] = []
         self.groups: list[str] = []
+        self.shapes = np.empty((0, 4), np.int64)  # a-tokens, b-tokens, groups and links of each piece
+        self.links = np.empty(0, np.int64)  # those of all pieces, one after the other
+
+    def spelled(self, pieces: list[str], ids_a: list[list[int]], ids_b: list[list[int]]) -> list[bool]:
+        """Whether both tokenizers' tokens spell out each piece."""
+        wanted = [b" " + p.encode() for p in pieces]
+        joined = lambda ids, known: b"".join([known[i] for i in ids])
+        every = lambda found: [i for ids in found for i in ids]
+        if b"".join(wanted) == joined(every(ids_a), self.bytes_a) == joined(every(ids_b), self.bytes_b):
+            return [True] * len(pieces)
+        return [joined(a, self.bytes_a) == w == joined(b, self.bytes_b) for w, a, b in zip(wanted, ids_a, ids_b)]
 
     def learn(self, pieces: list[str]) -> None:
         """Align new pieces, each of which stands after a space, all at once."""
-        ids_a = [e.ids for e in self.a.encode_batch([" " + p for p in pieces], add_special_tokens=False)]
+        ids_a = [e.ids for e in self.a.encode_batch_fast([" " + p for p in pieces], add_special_tokens=False)]
         ids_b = self.b.encode(pieces, num_threads=1)
-        spelled = lambda ids, known: b"".join([known[i] for i in ids])
-        sound = []
-        for piece, a, b in zip(pieces, ids_a, ids_b):
-            self.number[piece] = len(self.number)
-            wanted = b" " + piece.encode()
-            sound.append(spelled(a, self.bytes_a) == wanted == spelled(b, self.bytes_b))
-        a, b = (np.array([i for ids, ok in zip(found, sound) if ok for i in ids], np.int64) for found in (ids_a, ids_b))
+        sound = self.spelled(pieces, ids_a, ids_b)
+        ids_a, ids_b = ([ids if ok else [] for ids, ok in zip(found, sound)] for found in (ids_a, ids_b))
+        n_a, n_b = (np.fromiter(map(len, found), np.int64, len(found)) for found in (ids_a, ids_b))
+        a, b = (np.array([i for ids in found for i in ids], np.int64) for found in (ids_a, ids_b))
         ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
+
         last = terminals(ends_a, ends_b)
-        group_ends_a = np.flatnonzero(last == np.arange(len(a))) + 1
-        group_ends_b = np.searchsorted(ends_b, ends_a[group_ends_a - 1]) + 1
+        last_a = np.flatnonzero(last == np.arange(len(a)))
+        group_a, group_b = np.searchsorted(last_a, last), np.searchsorted(ends_a[last_a], ends_b)
+        n_groups = np.diff(np.searchsorted(last_a, _offsets(n_a)))
+
         first_b = np.searchsorted(ends_b, ends_a - self.length_a[a], "right")
         n_over = np.searchsorted(ends_b, ends_a) - first_b + 1
-        from_b = np.repeat(first_b - (np.cumsum(n_over) - n_over), n_over) + np.arange(int(n_over.sum()))
-        links, link_ends = np.repeat(a, n_over) << 32 | b[from_b], np.concatenate([[0], np.cumsum(n_over)])
-
-        text_a, text_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        groups, at_a, at_b = [], 0, 0
-        for end_a, end_b in zip(group_ends_a.tolist(), group_ends_b.tolist()):
-            groups.append(",".join(text_a[at_a:end_a]) + "|" + ",".join(text_b[at_b:end_b]))
-            at_a, at_b = end_a, end_b
-        at_a, at_group = 0, 0
-        for found_a, found_b, ok in zip(ids_a, ids_b, sound):
-            end_a = at_a + len(found_a) * ok
-            end_group = int(np.searchsorted(group_ends_a, end_a, "right"))
-            own = links[link_ends[at_a] : link_ends[end_a]]
-            self.shapes.append((len(found_a), len(found_b), end_group - at_group, len(own)) if ok else (0, 0, 0, 0))
-            self.links.append(own.copy())
-            self.groups.append(";".join(groups[at_group:end_group]))
-            at_a, at_group = end_a, end_group
+        over = np.repeat(first_b - _offsets(n_over)[:-1], n_over) + np.arange(int(n_over.sum()))
+        n_links = np.diff(_offsets(n_over)[_offsets(n_a)])
+
+        # All groups as one text: a group's a-ids, then its b-ids, each id with the mark that follows it.
+        side = np.concatenate([2 * group_a, 2 * group_b + 1])
+        order = np.argsort(side, kind="stable")
+        ids, side = np.concatenate([a, b])[order], side[order]
+        marks = np.where(np.append(side[1:], -1) == side, 0, 1 + side % 2)
+        text = "".join([f"{i}{',|;'[m]}" for i, m in zip(ids.tolist(), marks.tolist())])
+        written = _offsets(np.searchsorted(10 ** np.arange(1, 10), ids, "right") + 2)[_offsets(n_a + n_b)].tolist()
+
+        self.number.update(zip(pieces, range(len(self.number), len(self.number) + len(pieces))))
+        self.groups += [text[start : end - 1] for start, end in zip(written, written[1:])]
+        self.shapes = np.concatenate([self.shapes, np.stack([n_a, n_b, n_groups, n_links], axis=1)])
+        self.links = np.concatenate([self.links, np.repeat(a, n_over) << 32 | b[over]])
 
     def numbers(self, pieces: list[str]) -> np.ndarray:
         """The pieces' numbers, which hold until the next call."""
-        if sum(map(len, self.links)) > REMEMBERED_LINKS:
+        if len(self.links) > REMEMBERED_LINKS:
             self.forget()
-        if new := sorted({p for p in pieces if p not in self.number}):
-            self.learn(new)
-        return np.array([self.number[p] for p in pieces], np.int64)
+        new = sorted(set(pieces).difference(self.number))
+        for at in range(0, len(new), STEP_PIECES):
+            self.learn(new[at : at + STEP_PIECES])
+        return np.fromiter(map(self.number.__getitem__, pieces), np.int64, len(pieces))
 
 
 @lru_cache(maxsize=1)
@@ -148,21 +156,19 @@ def _aligned_block(doc_ids: pa.Array, texts: list[str | None], known: Aligner, b
     pieces = [_CUT.split(text) if text else [] for text in texts]
     numbers = known.numbers([p for own in pieces for p in own])
     first = _offsets(np.array([len(own) for own in pieces]))
-    used, place = np.unique(numbers, return_inverse=True)
-    shapes = np.array([known.shapes[i] for i in used], np.int64).reshape(-1, 4)
-    differing = np.diff(_offsets(shapes[place, 0] == 0)[first]) > 0
-    place = place[np.repeat(~differing, np.diff(first))]
+    differing = np.diff(_offsets(known.shapes[numbers, 0] == 0)[first]) > 0
+    numbers = numbers[np.repeat(~differing, np.diff(first))]
     first = _offsets(np.where(differing, 0, np.diff(first)))
-    totals = np.stack([np.diff(_offsets(c)[first]) for c in shapes[place].T]) if len(place) else np.zeros((4, len(texts)), np.int64)
+    totals = [np.diff(_offsets(column[numbers])[first]) for column in known.shapes.T]
 
-    uses = np.bincount(place, minlength=len(used))
-    pairs, at = np.unique(np.concatenate([known.links[i] for i, n in zip(used, uses) if n] or [np.empty(0, np.int64)]), return_inverse=True)
-    starts, lengths = _offsets(shapes[:, 3] * (uses > 0))[:-1], shapes[place, 3]
-    links = at[np.repeat(starts[place] - _offsets(lengths)[:-1], lengths) + np.arange(int(lengths.sum()))].astype("<u4")
+    starts, lengths = _offsets(known.shapes[:, 3])[numbers], known.shapes[numbers, 3]
+    links = known.links[np.repeat(starts - _offsets(lengths)[:-1], lengths) + np.arange(int(lengths.sum()))]
+    pairs, links = np.unique(links, return_inverse=True)
+    links = links.astype("<u4")
     ends = _offsets(totals[3])
     digests = []
     for a, b in zip(first[:-1], first[1:]):
-        groups = ";".join([known.groups[i] for i in used[place[a:b]]])
+        groups = ";".join([known.groups[i] for i in numbers[a:b]])
         digests.append(hashlib.sha256(groups.encode()).hexdigest() if groups else "")
     counted = [{"pair": p, "n": n} for p, n in zip(pairs.tolist(), np.bincount(links, minlength=len(pairs)).tolist())]
     return pa.RecordBatch.from_arrays(
