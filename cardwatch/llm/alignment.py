@@ -16,6 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +82,7 @@ class Aligner:
         self.bytes_a = [bytes(chars[c] for c in t) if t and all(c in chars for c in t) else b"" for t in vocabulary]
         self.bytes_b = [_piece_bytes(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
         self.length_a, self.length_b = (np.array([len(t) for t in found]) for found in (self.bytes_a, self.bytes_b))
+        self.marked = [f"{i}{mark}" for i in range(max(len(self.bytes_a), len(self.bytes_b))) for mark in ",|;"]
         self.forget()
 
     def forget(self) -> None:
@@ -93,8 +95,7 @@ class Aligner:
         """Whether both tokenizers' tokens spell out each piece."""
         wanted = [b" " + p.encode() for p in pieces]
         joined = lambda ids, known: b"".join([known[i] for i in ids])
-        every = lambda found: [i for ids in found for i in ids]
-        if b"".join(wanted) == joined(every(ids_a), self.bytes_a) == joined(every(ids_b), self.bytes_b):
+        if b"".join(wanted) == joined(chain.from_iterable(ids_a), self.bytes_a) == joined(chain.from_iterable(ids_b), self.bytes_b):
             return [True] * len(pieces)
         return [joined(a, self.bytes_a) == w == joined(b, self.bytes_b) for w, a, b in zip(wanted, ids_a, ids_b)]
 
@@ -105,7 +106,7 @@ class Aligner:
         sound = self.spelled(pieces, ids_a, ids_b)
         ids_a, ids_b = ([ids if ok else [] for ids, ok in zip(found, sound)] for found in (ids_a, ids_b))
         n_a, n_b = (np.fromiter(map(len, found), np.int64, len(found)) for found in (ids_a, ids_b))
-        a, b = (np.array([i for ids in found for i in ids], np.int64) for found in (ids_a, ids_b))
+        a, b = (np.fromiter(chain.from_iterable(found), np.int64) for found in (ids_a, ids_b))
         ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
 
         last = terminals(ends_a, ends_b)
@@ -123,7 +124,7 @@ class Aligner:
         order = np.argsort(side, kind="stable")
         ids, side = np.concatenate([a, b])[order], side[order]
         marks = np.where(np.append(side[1:], -1) == side, 0, 1 + side % 2)
-        text = "".join([f"{i}{',|;'[m]}" for i, m in zip(ids.tolist(), marks.tolist())])
+        text = "".join([self.marked[i] for i in (3 * ids + marks).tolist()])
         written = _offsets(np.searchsorted(10 ** np.arange(1, 10), ids, "right") + 2)[_offsets(n_a + n_b)].tolist()
 
         self.number.update(zip(pieces, range(len(self.number), len(self.number) + len(pieces))))
@@ -135,7 +136,7 @@ class Aligner:
         """The pieces' numbers, which hold until the next call."""
         if len(self.links) > REMEMBERED_LINKS:
             self.forget()
-        new = sorted(set(pieces).difference(self.number))
+        new = list(set(pieces).difference(self.number))
         for at in range(0, len(new), STEP_PIECES):
             self.learn(new[at : at + STEP_PIECES])
         return np.fromiter(map(self.number.__getitem__, pieces), np.int64, len(pieces))
