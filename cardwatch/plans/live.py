@@ -19,14 +19,14 @@ from cardwatch.models import saved
 from cardwatch.operators.prefix import running_totals
 from cardwatch.plans.features import static_feature_columns
 from cardwatch.plans.registered import thresholds
-from cardwatch.plans.state import card_feature_stream, card_state, request_stream
+from cardwatch.plans.state import card_feature_stream, card_state
 from cardwatch.session import materialize, run_dir
 from cardwatch.sources.load import transactions
 from cardwatch.sources.requests import parse_requests, rejected_requests, valid_requests
 from cardwatch.sources.tables import read_table
+from cardwatch.streaming.arrivals import in_arrival_order
 from cardwatch.streaming.card_state import HISTORY_FEATURES, card_state_of
 
-REQUEST_SCHEMA = "request_id long, received_at timestamp, body string"
 #: How many of a stream's latest progress reports Spark keeps; they are collected every second.
 KEPT_REPORTS = "spark.sql.streaming.numRecentProgressUpdates", "1000"
 
@@ -86,7 +86,7 @@ def _micro_batches(query: StreamingQuery) -> list[tuple]:
 
 def _score_requests(spark: SparkSession, data_dir: str, threshold: float | None, out: str) -> list[tuple]:
     state = materialize(spark, card_state(spark, data_dir), "state")
-    parsed = parse_requests(request_stream(spark, data_dir))
+    parsed = parse_requests(in_arrival_order(read_table(spark, data_dir, "txn_requests"), os.path.join(out, "arrived")))
     refused = (
         rejected_requests(parsed).writeStream.format("parquet").option("path", os.path.join(out, "quarantine"))
         .option("checkpointLocation", os.path.join(out, "checkpoint_quarantine")).trigger(availableNow=True).start()
@@ -140,10 +140,8 @@ def score_request_batches(spark: SparkSession, data_dir: str, batch_size: int =
     # The turn of a valid item over all batches; cards see their items in this order.
     turn = F.col("batch") * batch_size + F.row_number().over(Window.partitionBy("batch").orderBy("trans_ts", "place"))
     turns = materialize(spark, parsed.where(valid).withColumn("turn", turn), "request_turns")
-    ordered = turns.withColumns({"request_id": F.col("turn"), "received_at": F.lit("1970-01-01").cast("timestamp")})
-    columns = valid_requests(ordered)
-    columns.write.parquet(os.path.join(out, "turns"))
-    stream = spark.readStream.schema(columns.schema).parquet(os.path.join(out, "turns"))
+    ordered = turns.withColumns({"request_id": F.col("turn"), "received_at": F.timestamp_micros("turn")})
+    stream = in_arrival_order(valid_requests(ordered), os.path.join(out, "turns"))
     run_scoring(spark, stream, materialize(spark, card_state(spark, data_dir), "state"), champion(spark, data_dir), out)
 
     scored = spark.read.parquet(os.path.join(out, "scored")).withColumnRenamed("request_id", "turn").drop("trans_num")
@@ -168,20 +166,14 @@ def as_requests(txns: DataFrame) -> DataFrame:
 def replay_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every test transaction through the live scoring stream, and compare results with the labels.
 
-    Cards start from their state after the train rows.  Each month is sent in one go and the
-    stream restarted for the next, so no micro-batch holds more than a month.
+    Cards start from their state after the train rows.
     """
     out = run_dir(spark, "replay")
     txns = materialize(spark, transactions(spark, data_dir), "transactions")
     state = materialize(spark, card_state_of(txns.where("source = 'train'")), "state")
     test = txns.where("source = 'test'")
-    sent = os.path.join(out, "requests")
-    month = F.date_format("trans_ts", "yyyy-MM")
-    scorer = champion(spark, data_dir)
-    for row in test.select(month.alias("month")).distinct().orderBy("month").collect():
-        as_requests(test.where(month == row["month"])).write.parquet(os.path.join(sent, row["month"]))
-        stream = spark.readStream.schema(REQUEST_SCHEMA).option("recursiveFileLookup", "true").parquet(sent)
-        run_scoring(spark, valid_requests(parse_requests(stream)), state, scorer, out)
+    sent = in_arrival_order(as_requests(test), os.path.join(out, "requests"))
+    run_scoring(spark, valid_requests(parse_requests(sent)), state, champion(spark, data_dir), out)
 
     refused = parse_requests(as_requests(test)).where(F.size("reasons") > 0).select("trans_num", F.lit("invalid").alias("refused"))
     scored = spark.createDataFrame([], "trans_num string, status string, score double, flagged boolean")
