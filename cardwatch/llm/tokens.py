@@ -29,6 +29,8 @@ class _Pieces(dict):
         tokenizer = Tokenizer.from_file(path)
         if tokenizer.normalizer is not None:
             raise ValueError("a tokenizer that normalises text can't be applied piece by piece")
+        self.whole = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        self.added = tuple(t.content for t in tokenizer.get_added_tokens_decoder().values())
         self.split, self.model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
         self.vocabulary = tokenizer.get_vocab_size()
 
@@ -47,8 +49,8 @@ class Encoder:
 
     Byte-level tokenizers never join text across a single space or line break
     between visible characters.  So each text is cut there and the ids of its
-    pieces, most of which repeat, are looked up.  The strings of special tokens
-    are ordinary text.
+    pieces, most of which repeat, are looked up.  A text that holds the string of an
+    added token, such as an end mark, is encoded whole, with that token's own id.
     """
 
     def __init__(self, path: str):
@@ -58,6 +60,8 @@ class Encoder:
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if any(token in text for token in self.pieces.added):
+            return np.array(self.pieces.whole(text), "<u4").tobytes()
         if _UNCLEAR.search(text):
             return self.pieces[text]
         ids = self.pieces

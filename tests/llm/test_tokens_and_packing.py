@@ -12,7 +12,6 @@ from cardwatch.session import run_dir
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
