@@ -110,6 +110,30 @@ def test_near_vectors_match_brute_force(spark, monkeypatch):
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"), 0.9).count() == 0
 
 
+def pairs_at(cosine: float, n: int, size: int, seed: int) -> np.ndarray:
+    """Made-up vectors two by two, with the given cosine between them."""
+    rng = np.random.default_rng(seed)
+    a, b = (x / np.linalg.norm(x, axis=1)[:, None] for x in rng.normal(size=(2, n, size)))
+    b -= (a * b).sum(axis=1)[:, None] * a
+    b = cosine * a + (1 - cosine**2) ** 0.5 * b / np.linalg.norm(b, axis=1)[:, None]
+    return np.stack([a, b], axis=1).reshape(-1, size)
+
+
+def test_vectors_right_at_the_threshold_are_found(spark):
+    data = pairs_at(0.901, 2000, 64, seed=6)
+    found = vectors.near_vectors(spark.createDataFrame(list(enumerate(data.tolist())), "vec_id long, embedding array<double>"), 0.9)
+    assert found.where("component_id = vec_id - vec_id % 2").where("n_links = 1").count() >= 0.93 * len(data)
+
+
+def test_vectors_of_every_length_are_compared_and_ids_may_repeat(spark):
+    rows = [(i, [1.0, 2.0, 3.0]) for i in (1, 2, 3)] + [(i, [1.0, 2.0]) for i in (4, 5, 5)] + [(6, [5.0]), (7, [2.0]), (None, [-1.0]), (8, [1.0, 2.01])]
+    made = pairs_at(0.97, 40, 5, seed=7).tolist()
+    table = spark.createDataFrame([(*r, 1, 2.0) for r in rows + list(enumerate(made, 100))], "vec_id long, embedding array<double>, node int, v double")
+    found = sorted((r["vec_id"] or 0, r["n_links"], r["component_id"]) for r in vectors.near_vectors(table, 0.95).collect())
+    assert found[:11] == [(0, 0, None), (1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 3, 4), (5, 3, 4), (5, 3, 4), (6, 1, 6), (7, 1, 6), (8, 3, 4), (100, *found[10][1:])]
+    assert sum(component == i - i % 2 or n > 1 for i, n, component in found[10:]) >= 76
+
+
 def test_short_sets_at_the_threshold_share_a_part():
     """Where few elements fall into each part, several ways to cut make up for parts that are too small."""
     numbers = np.random.default_rng(5)
