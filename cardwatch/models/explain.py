@@ -1,10 +1,7 @@
 """Per-row explanations: additive contributions, factor groups, facts, notes and prompts.
 
-Contributions are exact for the linear model: with standardised inputs z,
-logit(p) = intercept + Σ coef·z, so each source feature's contribution is the
-sum of coef·(z - training mean of z) over its encoded columns (one-hot
-categories, missing indicators) and the base value is intercept + Σ coef·mean.
-All of it is column arithmetic against literal coefficients — no Python per row.
+Contributions come from the saved models (:mod:`cardwatch.models.saved`); with the
+base value they add up to a row's log-odds.
 
 Facts, notes and prompts are string templates over the feature row, built
 with Spark's string and higher-order array functions.
@@ -13,7 +10,6 @@ with Spark's string and higher-order array functions.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,23 +46,6 @@ def linear_layout(model: PipelineModel) -> list[str]:
     return list(NUMERIC_FEATURES) + list(NULLABLE) + ["category"] * n_categories
 
 
-def contributions_wide(model: PipelineModel, scored: DataFrame) -> tuple[DataFrame, float]:
-    """Rows of a logistic-regression pipeline output with one contribution column per model feature."""
-    lr = model.stages[-1]
-    coef = lr.coefficients.toArray().tolist()
-    layout = linear_layout(model)
-    # mean of the standardised training inputs: (mean - mean) / std = 0 for every column
-    z_mean = [0.0] * len(coef)
-    base = float(lr.intercept) + sum(c * m for c, m in zip(coef, z_mean))
-    arr = vector_to_array("features")
-    by_feature: dict[str, F.Column] = {}
-    for i, (src, c) in enumerate(zip(layout, coef)):
-        term = F.lit(float(c)) * (arr[i] - F.lit(z_mean[i]))
-        by_feature[src] = term if src not in by_feature else by_feature[src] + term
-    cols = [by_feature.get(f, F.lit(0.0)).alias(f"c_{f}") for f in MODEL_FEATURES]
-    return scored.select("*", *cols), base
-
-
 def contributions_long(wide: DataFrame, base: float) -> DataFrame:
     """(trans_num, feature, contribution, base_value): one row per model feature."""
     pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"c_{f}").alias("contribution")) for f in MODEL_FEATURES])
@@ -220,8 +199,13 @@ def factor_facts(top: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def fallback_note_of(decided: DataFrame, max_reasons: int = 3) -> DataFrame:
-    """Deterministic note per decided row (needs score, threshold, flagged, factors): never 'block'."""
-    reasons = F.slice(F.transform("factors", lambda f: f["fact"]), 1, max_reasons)
+    """Deterministic note per decided row (needs score, threshold, flagged, factors): never 'block'.
+
+    Reasons are the strongest factors that point with the decision or, when none does, the strongest of all.
+    """
+    fitting = F.filter("factors", lambda f: (f["direction"] == "toward fraud") == F.col("flagged"))
+    fitting = F.when(F.size(fitting) > 0, fitting).otherwise(F.col("factors"))
+    reasons = F.slice(F.transform(fitting, lambda f: f["fact"]), 1, max_reasons)
     flagged = F.col("flagged")
     summary = F.when(flagged, F.concat(
         F.lit("Flagged for review: the fraud score "), F.format_number("score", 3),

@@ -148,6 +148,26 @@ def champion_version(versions: DataFrame) -> str:
     return found["version"]
 
 
+def champion_threshold(versions: DataFrame) -> float:
+    """The champion's registered threshold; a champion without one is an error."""
+    version = champion_version(versions)
+    found = versions.where(F.col("version") == version).select("threshold").first()["threshold"]
+    if found is None:
+        raise ValueError(f"champion {version} has no threshold")
+    return float(found)
+
+
+def model_of(parts: list[Row]) -> LinearModel | BoostedModel:
+    """The model that saved terms or nodes of one version describe."""
+    return LinearModel(parts) if "term_id" in parts[0] else BoostedModel(parts)
+
+
+def base_value(model: LinearModel | BoostedModel) -> float:
+    """What every row's log-odds start from."""
+    none = pd.DataFrame({f: pd.Series(dtype="object" if f in CATEGORICAL_FEATURES else "float64") for f in MODEL_FEATURES})
+    return float(model.contributions(none)[1])
+
+
 def saved_models(spark: SparkSession, data_dir: str, versions: list[str]) -> dict[str, LinearModel | BoostedModel]:
     """The models of ``versions``; a version without a saved model is an error."""
     models = {}
@@ -191,13 +211,14 @@ def scored(rows: DataFrame, keep: list[str], models: dict) -> DataFrame:
 
 
 def explained(rows: DataFrame, keep: list[str], models: dict) -> DataFrame:
-    """``keep``, version, base_value and one column ``c_<feature>`` with each model feature's contribution."""
+    """``keep``, version, score, base_value and one column ``c_<feature>`` with each model feature's contribution."""
 
     def evaluate(model, values: pd.DataFrame) -> list[pa.Array]:
         found, base = model.contributions(values)
         ends = np.arange(len(found) + 1, dtype=np.int32) * len(MODEL_FEATURES)
-        return [pa.array(np.full(len(found), base)), pa.ListArray.from_arrays(ends, found.ravel())]
+        score = 1 / (1 + np.exp(-model.log_odds(values)))
+        return [pa.array(score), pa.array(np.full(len(found), base)), pa.ListArray.from_arrays(ends, found.ravel())]
 
-    added = StructType().add("base_value", DoubleType()).add("contributions", ArrayType(DoubleType()))
+    added = StructType().add("score", DoubleType()).add("base_value", DoubleType()).add("contributions", ArrayType(DoubleType()))
     columns = [F.col("contributions")[i].alias(f"c_{feature}") for i, feature in enumerate(MODEL_FEATURES)]
-    return _evaluated(rows, keep, models, added, evaluate).select(*keep, "version", "base_value", *columns)
+    return _evaluated(rows, keep, models, added, evaluate).select(*keep, "version", "score", "base_value", *columns)

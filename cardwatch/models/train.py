@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.scalars import FALSE_POSITIVE_COST
 from cardwatch.operators import curves as C
-from cardwatch.plans.features import NUMERIC_FEATURES, features, with_split
-from cardwatch.session import materialize, shared_root
-from cardwatch.sources.storage import exists, fingerprint, read_text, write_text
+from cardwatch.plans.features import NUMERIC_FEATURES, stored_features
+from cardwatch.session import shared_root
+from cardwatch.sources.storage import exists, fingerprint, write_text
 from cardwatch.sources.tables import table_path
 
 FAMILIES = ["logreg", "boost_depth", "boost_leaves"]
@@ -46,8 +46,8 @@ DEFAULT_PARAMS = {
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature rows with their split, materialised once (several fits and scorings reuse them)."""
-    return materialize(spark, with_split(features(spark, data_dir)), "model_rows")
+    """Feature rows with their split, from the table that all jobs share."""
+    return stored_features(spark, data_dir).drop("month")
 
 
 def with_indicators(df: DataFrame) -> DataFrame:
@@ -154,18 +154,3 @@ def check_tuned_params(tuned: dict, current_checksum: str) -> dict:
     if tuned.get("data_checksum") != current_checksum:
         raise ValueError("tuned parameters were found on different data; refusing to use them")
     return tuned["params"]
-
-
-def registered_threshold(spark: SparkSession, data_dir: str, family: str) -> float:
-    """The family's minimum-cost validation threshold, computed once and kept with the model."""
-    path = os.path.join(model_store(spark, data_dir), family, "threshold.json")
-    if exists(spark, path):
-        return float(json.loads(read_text(spark, path))["threshold"])
-    rows = split_rows(spark, data_dir)
-    model = fit_or_load(spark, data_dir, family, rows)
-    val = score(model, family, rows.where(F.col("split") == "validation")).select(
-        F.col("is_fraud").alias("y"), "score", "amt"
-    )
-    threshold = validation_tags(val).first()["threshold"]
-    write_text(spark, path, json.dumps({"threshold": threshold}))
-    return float(threshold)

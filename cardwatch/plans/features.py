@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions import scalars as S
 from cardwatch.operators.history import card_history
-from cardwatch.session import materialize, run_dir
+from cardwatch.session import materialize, run_dir, shared_root
+from cardwatch.sources.storage import exists, fingerprint, read_text, write_text
 from cardwatch.sources.load import TRANSACTIONS_SQL, transactions
-from cardwatch.sources.tables import read_table
+from cardwatch.sources.tables import read_table, table_path
 
 ID_COLUMNS = ["trans_num", "cc_num", "trans_ts", "source", "is_fraud", "gender"]
 STATIC_COLUMNS = [
@@ -124,20 +125,28 @@ def with_split(feats: DataFrame, train_end: dt.date = TRAIN_END, validation_end:
 # ---------------------------------------------------------------- queries
 
 
+def _table_of(spark: SparkSession, data_dir: str) -> str:
+    """File that names the feature table of the transactions as they are now."""
+    return os.path.join(shared_root(spark), "cardwatch", "feature_tables", fingerprint(spark, table_path(data_dir, "card_txns")))
+
+
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship job: materialise the feature table and its time-ordered export.
 
-    Each run writes to a new folder, so a failed write never replaces earlier
-    output.  The key is asserted unique before the export is written; the export
+    Each run writes to a new folder, and other jobs read the table only once its key is known to be
+    unique.  The table is laid out by split and month and sorted by id inside; the export
     is a total order on (trans_ts, trans_num) by a range-partitioned sort.
     """
     out = run_dir(spark, "features")
-    table_path = os.path.join(out, "table")
-    features(spark, data_dir).write.option("compression", "zstd").parquet(table_path)
-    table = spark.read.parquet(table_path)
+    place = ["split", "month"]
+    rows = with_split(features(spark, data_dir)).withColumn("month", F.date_format("trans_ts", "yyyy-MM"))
+    rows = rows.hint("rebalance", *place).sortWithinPartitions(*place, "trans_num")
+    rows.write.option("compression", "zstd").partitionBy(*place).parquet(os.path.join(out, "table"))
+    table = spark.read.parquet(os.path.join(out, "table"))
     dup = table.groupBy("trans_num").count().where(F.col("count") > 1).limit(1).collect()
     if dup:
         raise AssertionError(f"trans_num not unique in feature table: {dup[0]['trans_num']}")
+    write_text(spark, _table_of(spark, data_dir), os.path.join(out, "table"))
     (
         table.select(*FEATURE_TABLE_COLUMNS)
         .orderBy("trans_ts", "trans_num")
@@ -147,6 +156,18 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*FEATURE_TABLE_COLUMNS)
 
 
+def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with each row's split and month, as built last for these transactions.
+
+    It is built if there is none, or if the transactions have changed since.  Filters on split and
+    month choose folders, and a filter on the id reads a page or so of each file.
+    """
+    table = _table_of(spark, data_dir)
+    if not exists(spark, table):
+        build_features(spark, data_dir)
+    return spark.read.parquet(read_text(spark, table))
+
+
 def static_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine row-only features per loaded transaction."""
     return transactions(spark, data_dir).select("trans_num", *static_feature_columns())
@@ -251,10 +272,10 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_transaction(spark: SparkSession, data_dir: str, trans_num: str | None = None) -> DataFrame:
     """Point lookup of one feature row by exact id; an unknown id raises ``LookupError``.
 
-    The lookup reads the materialised feature table, so the id filter reaches
+    The lookup reads the stored feature table, so the id filter reaches
     the Parquet scan.  Without an id, the smallest id of the table is looked up.
     """
-    feats = build_features(spark, data_dir)
+    feats = stored_features(spark, data_dir)
     if trans_num is None:
         trans_num = feats.agg(F.min("trans_num")).first()[0]
     hit = feats.where(F.col("trans_num") == F.lit(trans_num)).select(

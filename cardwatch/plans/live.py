@@ -16,9 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.functions.scalars import epoch_micros
 from cardwatch.models import saved
+from cardwatch.models.store import Registry
 from cardwatch.operators.prefix import running_totals
 from cardwatch.plans.features import static_feature_columns
-from cardwatch.plans.registered import thresholds
 from cardwatch.plans.state import card_feature_stream, card_state
 from cardwatch.session import materialize, run_dir
 from cardwatch.sources.load import transactions
@@ -39,13 +39,11 @@ class Scorer:
     threshold: float
 
 
-def champion(spark: SparkSession, data_dir: str, threshold: float | None = None) -> Scorer:
+def champion(spark: SparkSession, models_dir: str, threshold: float | None = None) -> Scorer:
     """The champion's saved model; ``threshold`` replaces the registered one."""
-    version = saved.champion_version(read_table(spark, data_dir, "model_versions"))
-    threshold = thresholds(spark, data_dir)[version] if threshold is None else threshold
-    if threshold is None:
-        raise ValueError(f"champion {version} has no threshold")
-    return Scorer(saved.saved_models(spark, data_dir, [version]), float(threshold))
+    versions = read_table(spark, models_dir, "model_versions")
+    threshold = saved.champion_threshold(versions) if threshold is None else threshold
+    return Scorer(saved.saved_models(spark, models_dir, [saved.champion_version(versions)]), float(threshold))
 
 
 def run_scoring(spark: SparkSession, requests: DataFrame, state: DataFrame, scorer: Scorer, out: str) -> list[tuple]:
@@ -84,26 +82,29 @@ def _micro_batches(query: StreamingQuery) -> list[tuple]:
     return list(found.values())
 
 
-def _score_requests(spark: SparkSession, data_dir: str, threshold: float | None, out: str) -> list[tuple]:
+def _score_requests(spark: SparkSession, data_dir: str, scorer: Scorer, out: str) -> list[tuple]:
     state = materialize(spark, card_state(spark, data_dir), "state")
     parsed = parse_requests(in_arrival_order(read_table(spark, data_dir, "txn_requests"), os.path.join(out, "arrived")))
     refused = (
         rejected_requests(parsed).writeStream.format("parquet").option("path", os.path.join(out, "quarantine"))
         .option("checkpointLocation", os.path.join(out, "checkpoint_quarantine")).trigger(availableNow=True).start()
     )
-    batches = run_scoring(spark, valid_requests(parsed), state, champion(spark, data_dir, threshold), out)
+    batches = run_scoring(spark, valid_requests(parsed), state, scorer, out)
     refused.awaitTermination()
     return batches
 
 
-def stream_scoring(spark: SparkSession, data_dir: str, threshold: float | None = None, out: str | None = None) -> DataFrame:
+def stream_scoring(
+    spark: SparkSession, data_dir: str, threshold: float | None = None, out: str | None = None, registry: Registry | None = None
+) -> DataFrame:
     """Score and decide every valid request as it arrives; invalid ones go to a quarantine.
 
-    ``threshold`` replaces the champion's registered one.  A run that was stopped goes on where it
+    The champion is that of ``registry`` or, without one, of the given versions;
+    ``threshold`` replaces its registered one.  A run that was stopped goes on where it
     was when it is given the same folder ``out``.  The counts of the stream are written beside the scores.
     """
     out = out or run_dir(spark, "stream_scoring")
-    _score_requests(spark, data_dir, threshold, out)
+    _score_requests(spark, data_dir, champion(spark, registry.current() if registry else data_dir, threshold), out)
     scored = spark.read.parquet(os.path.join(out, "scored"))
     scored.groupBy("status").agg(F.count("*").alias("requests"), F.count_if("recorded").alias("recorded")).write.mode("overwrite").json(
         os.path.join(out, "state_summary")
@@ -113,7 +114,7 @@ def stream_scoring(spark: SparkSession, data_dir: str, threshold: float | None =
 
 def stream_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, duration and rows per second of each micro-batch of the live scoring stream."""
-    rows = _score_requests(spark, data_dir, None, run_dir(spark, "stream_latency"))
+    rows = _score_requests(spark, data_dir, champion(spark, data_dir), run_dir(spark, "stream_latency"))
     batches = spark.createDataFrame(rows, "batch_id long, started_at string, requests long, duration_ms long")
     return batches.select(
         "batch_id", F.to_timestamp("started_at").alias("started_at"), "requests", "duration_ms",

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwatch.session import run_dir
+from cardwatch.models.store import Registry
+from cardwatch.session import materialize, run_dir
 from cardwatch.sources.tables import read_table
 
 # Promotion rules: minimum validation recall and precision (inclusive).
@@ -84,22 +85,30 @@ def promotion_decision(versions: DataFrame, min_recall: float = MIN_RECALL,
     return cand.unionByName(old)
 
 
-def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the gate, refuse candidates missing tags, and write the updated version table."""
-    versions = read_table(spark, data_dir, "model_versions")
-    pending = versions.where(F.col("status") == "pending")
-    missing = pending.where(F.greatest(*[F.col(c).isNull() for c in REQUIRED_TAGS])).select("version").collect()
-    if missing:
-        raise ValueError(f"pending versions lack tags: {[r['version'] for r in missing]}")
-    decision = promotion_decision(versions)
-    out = run_dir(spark, "registry")
-    decision.write.parquet(out + "/decision")
-    written = spark.read.parquet(out + "/decision")
-    updated = versions.join(written.select("version", "new_status"), "version", "left").select(
-        *[F.coalesce("new_status", "status").alias("status") if c == "status" else F.col(c) for c in versions.columns]
-    )
-    updated.write.parquet(out + "/versions")
-    return written.select("version", "passed", "new_status", "reasons")
+def promote(registry: Registry) -> DataFrame:
+    """Judge the registry's pending versions, move the champion, and record the decision with its reasons."""
+
+    def judged(registry: Registry) -> dict[str, DataFrame]:
+        versions = registry.read("model_versions")
+        pending = versions.where(F.col("status") == "pending")
+        missing = pending.where(F.greatest(*[F.col(c).isNull() for c in REQUIRED_TAGS])).select("version").collect()
+        if missing:
+            raise ValueError(f"pending versions lack tags: {[r['version'] for r in missing]}")
+        decision = materialize(registry.spark, promotion_decision(versions), "promotion")
+        decisions.append(decision)
+        updated = versions.join(decision.select("version", "new_status"), "version", "left").select(
+            *[F.coalesce("new_status", "status").alias("status") if c == "status" else F.col(c) for c in versions.columns]
+        )
+        return {"model_versions": updated, "promotions": registry.record("promotions", decision, "decided_at")}
+
+    decisions: list[DataFrame] = []
+    registry.change(judged)
+    return decisions[-1].select("version", "passed", "new_status", "reasons")
+
+
+def promote_model(spark: SparkSession, data_dir: str, registry: Registry | None = None) -> DataFrame:
+    """Run the promotion gate on ``registry``, or on a new one that starts as a copy of the given versions."""
+    return promote(registry or Registry(spark, run_dir(spark, "registry"), data_dir))
 
 
 def tuning_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
+def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file that appears complete; False if there is one already."""
+    store, where = _located(spark, path)
+    draft = f"{path}.{uuid.uuid4().hex}.tmp"
+    write_text(spark, draft, text)
+    return not store.exists(where) and store.rename(_located(spark, draft)[1], where)
+
+
+def file_names(spark: SparkSession, folder: str, ending: str) -> list[str]:
+    """Names of the files in ``folder`` with this ending; none where there is no such folder."""
+    store, where = _located(spark, folder)
+    found = [status.getPath().getName() for status in store.listStatus(where)] if store.exists(where) else []
+    return [name for name in found if name.endswith(ending)]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 

@@ -102,27 +102,3 @@ def test_running_totals_match_cumsum(spark, descending):
     m = got.merge(pdf, on=["g", "k"])
     assert len(m) == len(rows)
     assert (m["v_cum"] == m["want"]).all()
-
-
-def test_tree_path_credits_add_up_to_log_odds(spark):
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
-    from cardwatch.models.tree_paths import ensemble_tables, path_credits
-
-    rng = np.random.default_rng(2)
-    x = rng.normal(size=(400, 3))
-    y = ((x[:, 0] + 0.5 * x[:, 1] ** 2 + rng.normal(scale=0.5, size=400)) > 0.5).astype(float)
-    df = spark.createDataFrame([(float(a), float(b), float(c), float(t)) for (a, b, c), t in zip(x, y)],
-                               "a double, b double, c double, label double")
-    model = Pipeline(stages=[VectorAssembler(inputCols=["a", "b", "c"], outputCol="features"),
-                             GBTClassifier(maxIter=15, maxDepth=3, seed=1)]).fit(df)
-    out = model.transform(df).select(vector_to_array("features").alias("x"),
-                                     vector_to_array("probability")[1].alias("p")).toPandas()
-    trees, weights = ensemble_tables(model)
-    credits, base = path_credits(np.stack(out["x"].to_numpy()), trees, weights, 3, np.array([0, 1, 2]))
-    logit = np.log(out["p"] / (1 - out["p"]))
-    assert np.max(np.abs(base + credits.sum(axis=1) - logit)) < 1e-6
-    assert np.abs(credits[:, 2]).sum() >= 0  # a feature may be unused; its credit is then exactly 0

@@ -14,6 +14,7 @@ import pytest
 from cardwatch.models.saved import POSITION, BoostedModel, LinearModel, saved_models
 from cardwatch.plans import live, registered
 from cardwatch.plans.features import MODEL_FEATURES
+from cardwatch.streaming import arrivals
 
 # A made-up tree: splits on amt twice, on category and on a feature that may be null.
 TREE = [
@@ -131,8 +132,9 @@ def test_request_batches(spark, sf001, tmp_path):
     assert rows["trans_num"].isna().tolist() == [False, True, False, False, False, False, False]
 
 
-def test_latency_of_every_micro_batch(spark, sf001, tmp_path):
-    """More micro-batches, one for each file, than the session keeps reports of."""
+def test_latency_of_every_micro_batch(spark, sf001, tmp_path, monkeypatch):
+    """More micro-batches than the session keeps reports of."""
+    monkeypatch.setattr(arrivals, "BATCH_ROWS", 10)
     for name in ("card_txns", "model_versions", "model_nodes", "model_terms"):
         os.symlink(os.path.join(sf001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
     requests = spark.read.parquet(os.path.join(sf001, "txn_requests.parquet")).limit(60)
