@@ -140,10 +140,9 @@ def fit_or_load(spark: SparkSession, data_dir: str, family: str, rows: DataFrame
 
 
 def validation_tags(scored_val: DataFrame) -> DataFrame:
-    """Threshold (minimum validation cost) and validation metrics of one scored set."""
-    ev = C.evaluation_of(scored_val.select(F.lit("m").alias("_g"), "y", "score", "amt"), ["_g"], FALSE_POSITIVE_COST)
-    return ev.select(
-        F.col("cost_threshold").alias("threshold"), F.col("pr_auc").alias("val_pr_auc"),
+    """Threshold (minimum validation cost) and validation metrics of each version's scored rows."""
+    return C.evaluation_of(scored_val.select("version", "y", "score", "amt"), ["version"], FALSE_POSITIVE_COST).select(
+        "version", F.col("cost_threshold").alias("threshold"), F.col("pr_auc").alias("val_pr_auc"),
         F.col("roc_auc").alias("val_roc_auc"), F.col("cost_precision").alias("val_precision"),
         F.col("cost_recall").alias("val_recall"), F.col("cost").alias("val_cost"),
     )
