@@ -110,3 +110,30 @@ def test_raw_csv_scan_fails_on_bad_value(spark, tmp_path):
     path.write_text(header + "\n0,2020-01-01 00:00:00,1,m,c,notanumber,a,b,F,s,c,st,12345,1,1,1,j,1980-01-01,x,1,1,1,0\n")
     with pytest.raises(Exception):
         scan_raw_csv(spark, str(path)).collect()
+
+
+def test_one_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    """Made-up texts with quotes, commas and line breaks, some longer than a block, against Python's CSV reader."""
+    import csv
+    import random
+
+    from cardwatch.sources.raw_csv import RAW_SCHEMA, scan_raw_csv
+
+    rng = random.Random(8)
+    text = lambda: "".join(rng.choices(["a", "é", " ", ",", '"', "\n", "\n\n", "漢"], k=rng.choice([0, 1, 5, 30, 30, 900])))
+    rows = [
+        [i, "2020-01-01 00:00:00", 1, text(), "c", 1.5, "a", "b", "F", text(), "c", "st", "00123", 1, 1, "", "j", "1980-01-01", f"t{i}", 1, 1, 1, 0]
+        for i in range(400)
+    ]
+    path = tmp_path / "train_001.csv"
+    with open(path, "w", newline="") as out:
+        csv.writer(out, lineterminator="\n").writerows([["", *RAW_SCHEMA.names[1:]], *rows])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    try:
+        found = scan_raw_csv(spark, str(path))
+        assert found.rdd.getNumPartitions() > 20
+        got = sorted((r["row_no"], r["merchant"], r["street"], r["city_pop"], r["zip"], r["file_name"]) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [(r[0], r[3], r[9], None, "00123", "train_001.csv") for r in rows]
