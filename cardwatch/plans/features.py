@@ -247,25 +247,27 @@ def assign_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_summary_of(split_rows: DataFrame) -> DataFrame:
-    """Rows, fraud, rate and legit-per-fraud weight per split; fails on a split without fraud."""
+    """Rows, fraud, rate and legit-per-fraud weight (null without fraud) per split."""
     agg = split_rows.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("is_fraud") == 1).alias("fraud"),
     )
     return agg.select(
-        "split",
-        "rows",
-        F.when(F.col("fraud") > 0, F.col("fraud"))
-        .otherwise(F.raise_error(F.concat(F.lit("split without fraud: "), F.col("split"))).cast("long"))
-        .alias("fraud"),
-        (F.col("fraud") / F.col("rows")).alias("fraud_rate"),
-        ((F.col("rows") - F.col("fraud")) / F.col("fraud")).alias("legit_per_fraud"),
+        "split", "rows", "fraud", (F.col("fraud") / F.col("rows")).alias("fraud_rate"),
+        F.try_divide(F.col("rows") - F.col("fraud"), F.col("fraud")).alias("legit_per_fraud"),
     )
 
 
-def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per split counts; the job fails (eagerly, on the small aggregate) when a split has no fraud."""
+def split_summary(spark: SparkSession, data_dir: str, gate: bool = False) -> DataFrame:
+    """Counts and class balance per split.
+
+    As a ``gate`` before training, the job fails once the counts are written when train or validation rows hold no fraud.
+    """
     summary = materialize(spark, split_summary_of(with_split(static_rows(spark, data_dir))), "split_summary")
+    if gate:
+        with_fraud = {r["split"] for r in summary.where("fraud > 0").select("split").collect()}
+        if missing := {"train", "validation"} - with_fraud:
+            raise ValueError(f"splits without fraud: {sorted(missing)}")
     return summary
 
 
@@ -378,3 +380,13 @@ SELECT trans_num, cc_num, trans_ts, source, is_fraud, amt, category, card_txn_co
        secs_since_last_txn
 FROM feats WHERE trans_num = (SELECT min(trans_num) FROM feats)
 """
+
+SPLIT_SUMMARY_SQL = FEATURES_SQL + """,
+labelled AS (
+    SELECT is_fraud, CASE WHEN source = 'test' THEN 'test' WHEN trans_ts < TIMESTAMP '2020-04-22 00:00:00' THEN 'train' ELSE 'validation' END AS split
+    FROM feats
+)
+SELECT split, count(*) AS rows, count_if(is_fraud = 1) AS fraud, count_if(is_fraud = 1) / count(*) AS fraud_rate,
+       count_if(is_fraud <> 1) / nullif(count_if(is_fraud = 1), 0) AS legit_per_fraud
+FROM labelled GROUP BY split
+"""
