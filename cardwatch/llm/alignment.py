@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwatch.llm.tokens import default_tokenizer
+from cardwatch.llm.tokens import byte_of_char, default_tokenizer
 from cardwatch.session import materialize, ship_package
 from cardwatch.sources.tables import read_table
 
@@ -43,13 +43,6 @@ MEASURED = (
 RESULT = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
 
 
-def _byte_of_char() -> dict[str, int]:
-    """Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {**{chr(b): b for b in shown}, **{chr(256 + i): b for i, b in enumerate(hidden)}}
-
-
 def _piece_bytes(piece: str) -> bytes:
     if re.fullmatch(r"<0x[0-9A-F]{2}>", piece):
         return bytes([int(piece[3:5], 16)])
@@ -77,7 +70,7 @@ class Aligner:
 
         self.a, self.b = Tokenizer.from_file(byte_level), SentencePieceProcessor(model_file=pieces)
         self.a.encode_special_tokens = True
-        chars, size = _byte_of_char(), self.a.get_vocab_size()
+        chars, size = byte_of_char(), self.a.get_vocab_size()
         vocabulary = [self.a.id_to_token(i) for i in range(size)]
         self.bytes_a = [bytes(chars[c] for c in t) if t and all(c in chars for c in t) else b"" for t in vocabulary]
         self.bytes_b = [_piece_bytes(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -13,6 +14,11 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 REMEMBERED = 1_000_000
 #: A space or line break next to other white space: there, pieces can't be cut.
 _UNCLEAR = re.compile(r"\s[ \n]|[ \n]\s|\0")
+#: Characters that may make a text unclear besides its spaces and line breaks, and the plain cases.
+_OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"] + ["\0"]
+_DOUBLE = ["  ", " \n", "\n ", "\n\n"]
+#: Marks that often follow a word.
+_MARKS = ".,;:!?)"
 
 
 def default_tokenizer() -> str:
@@ -20,6 +26,13 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def byte_of_char() -> dict[str, int]:
+    """Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {**{chr(b): b for b in shown}, **{chr(256 + i): b for i, b in enumerate(hidden)}}
+
+
 class _Pieces(dict):
     """Ids (little-endian unsigned 32-bit) of each text piece seen so far."""
 
@@ -33,12 +46,26 @@ class _Pieces(dict):
         self.added = tuple(t.content for t in tokenizer.get_added_tokens_decoder().values())
         self.split, self.model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
         self.vocabulary = tokenizer.get_vocab_size()
+        self.shown = {byte: char for char, byte in byte_of_char().items()}
+        # Whether a word of letters is one piece for the model, written byte by byte.
+        self.plain_words = [part for part, _ in self.split(" añb")] == [self._spelled(" añb")]
+
+    def _spelled(self, piece: str) -> str:
+        return piece.encode().decode("latin-1").translate(self.shown)
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = [t.id for part, _ in self.split(piece) for t in self.model.tokenize(part)]
-        found = np.array(ids, "<u4").tobytes()
+        word = piece.rstrip(_MARKS)
+        if len(word) < len(piece) and word[-1:].isalnum():  # a token never joins a letter or digit and these marks
+            found = self[word] + self[piece[len(word) :]]
+            if len(piece) < 100:
+                self[piece] = found
+            return found
+        one = self.plain_words and piece.removeprefix(" ").isalpha()
+        parts = [self._spelled(piece)] if one else [part for part, _ in self.split(piece)]
+        ids = [t.id for part in parts for t in self.model.tokenize(part)]
+        found = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) < 100:
             self[piece] = found
         return found
@@ -62,7 +89,7 @@ class Encoder:
             return b""
         if any(token in text for token in self.pieces.added):
             return np.array(self.pieces.whole(text), "<u4").tobytes()
-        if _UNCLEAR.search(text):
+        if any([c in text for c in _DOUBLE]) or any([c in text for c in _OTHER_SPACES]) and _UNCLEAR.search(text):
             return self.pieces[text]
         ids = self.pieces
         return b"".join([ids[p] for p in text.replace("\n", "\0\n").replace(" ", "\0 ").split("\0") if p])

@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cardwatch.llm import alignment
-from cardwatch.llm.tokens import default_tokenizer
+from cardwatch.llm.tokens import byte_of_char, default_tokenizer
 
 PIECES = os.path.join(os.path.dirname(default_tokenizer()), alignment.PIECE_MODEL_FILE)
 
@@ -19,7 +19,7 @@ def tokens():
     """Ids and bytes of both tokenizers' tokens of a whole text, read after a space."""
     a, b = Tokenizer.from_file(default_tokenizer()), SentencePieceProcessor(model_file=PIECES)
     a.encode_special_tokens = True
-    chars = alignment._byte_of_char()
+    chars = byte_of_char()
 
     def of(text):
         ids_a, ids_b = a.encode(" " + text, add_special_tokens=False).ids, b.encode(text)
