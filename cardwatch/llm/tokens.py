@@ -34,7 +34,10 @@ def byte_of_char() -> dict[str, int]:
 
 
 class _Pieces(dict):
-    """Ids (little-endian unsigned 32-bit) of each text piece seen so far."""
+    """Ids (little-endian unsigned 32-bit) of each text piece seen so far.
+
+    A piece stands after a space or, with \\0 before it, after none.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -53,19 +56,23 @@ class _Pieces(dict):
     def _spelled(self, piece: str) -> str:
         return piece.encode().decode("latin-1").translate(self.shown)
 
+    def encoded(self, text: str) -> bytes:
+        one = self.plain_words and text.removeprefix(" ").isalpha()
+        parts = [self._spelled(text)] if one else [part for part, _ in self.split(text)]
+        ids = [t.id for part in parts for t in self.model.tokenize(part)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
+        if "\n" in piece[2:]:
+            start, *lines = piece[2:].split("\n")
+            return self[piece[:2] + start] + b"".join([self["\0\n" + line] for line in lines])
         word = piece.rstrip(_MARKS)
         if len(word) < len(piece) and word[-1:].isalnum():  # a token never joins a letter or digit and these marks
-            found = self[word] + self[piece[len(word) :]]
-            if len(piece) < 100:
-                self[piece] = found
-            return found
-        one = self.plain_words and piece.removeprefix(" ").isalpha()
-        parts = [self._spelled(piece)] if one else [part for part, _ in self.split(piece)]
-        ids = [t.id for part in parts for t in self.model.tokenize(part)]
-        found = struct.pack(f"<{len(ids)}I", *ids)
+            found = self[word] + self["\0" + piece[len(word) :]]
+        else:
+            found = self.encoded(piece[1:] if piece[:1] == "\0" else " " + piece)
         if len(piece) < 100:
             self[piece] = found
         return found
@@ -90,9 +97,10 @@ class Encoder:
         if any(token in text for token in self.pieces.added):
             return np.array(self.pieces.whole(text), "<u4").tobytes()
         if any([c in text for c in _DOUBLE]) or any([c in text for c in _OTHER_SPACES]) and _UNCLEAR.search(text):
-            return self.pieces[text]
-        ids = self.pieces
-        return b"".join([ids[p] for p in text.replace("\n", "\0\n").replace(" ", "\0 ").split("\0") if p])
+            return self.pieces.encoded(text)
+        words = text.split(" ")
+        words[0] = "\0" + words[0]
+        return b"".join(map(self.pieces.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
