@@ -7,7 +7,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cardwatch.plans.drift import categorical_drift_of, numeric_drift_of
 from cardwatch.plans.fairness import age_band, gaps_of, group_table_of

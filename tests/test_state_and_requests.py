@@ -7,11 +7,10 @@ import json
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from cardwatch.functions.scalars import epoch_seconds
 from cardwatch.sources.requests import parse_requests
-from cardwatch.streaming.card_state import CardHistory, HISTORY_FEATURES, card_state_of, state_features
+from cardwatch.streaming.card_state import CardHistory, HISTORY_FEATURES, card_state_of, snapshot_features
 
 T0 = dt.datetime(2020, 3, 2, 12, 0, 0)
 
@@ -45,7 +44,7 @@ def test_batch_state_equals_fold(spark):
         assert {e["category"]: e["first_t"] for e in g["category_first_seen"]} == fold.first_seen
 
 
-def test_state_expressions_equal_fold(spark):
+def test_batch_state_equals_fold(spark):
     rows = _rows()
     hist, probes = rows[:90], rows[90:]
     df = spark.createDataFrame(hist, "trans_num string, cc_num long, trans_ts timestamp_ntz, amt double, category string")
@@ -57,9 +56,7 @@ def test_state_expressions_equal_fold(spark):
     probe_rows = [(p[0], p[1], last + dt.timedelta(hours=i), p[3], p[4]) for i, p in enumerate(probes)]
     probe_rows.append(("same", 1, max(r[2] for r in hist if r[1] == 1), 5.0, "a"))  # same second as latest
     pdf = spark.createDataFrame(probe_rows, "trans_num string, cc_num long, trans_ts timestamp_ntz, amt double, category string")
-    got = pdf.join(state, "cc_num", "left").select(
-        "trans_num", *state_features(epoch_seconds("trans_ts"), F.col("amt"), F.col("category"))
-    ).collect()
+    got = snapshot_features(pdf.withColumn("t", epoch_seconds("trans_ts")).join(state, "cc_num", "left"), ["trans_num"]).collect()
     for r in got:
         src = next(p for p in probe_rows if p[0] == r["trans_num"])
         want = folds[src[1]].before(_epoch(src[2]), src[3], src[4])
