@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed together up to so many bytes, or one at a time if longer.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 1 << 20
 #: Stands before and after each text, so that a text of one byte has a trigram.
 _EDGE = np.zeros(1, np.uint8)
 

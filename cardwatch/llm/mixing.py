@@ -23,6 +23,8 @@ MOST_REPEATS = 3
 SHARD_SLOTS = 4096
 #: Rows of a source that one task numbers.
 SLICE_ROWS = 200_000
+#: Shards whose slots one task fills.
+TASK_SHARDS = 32
 
 
 def targets(sizes: dict, weights: dict, repeats: int = MOST_REPEATS) -> dict:
@@ -131,8 +133,10 @@ def mix(docs: DataFrame, weights: dict, block_words: int = 64, seed: int = 0) ->
     shards = spark.range(-(-n_slots // SHARD_SLOTS))
     drawn = shards.mapInPandas(_draw(expected, n_slots, seed), "shard long, source_no long, n long, first long, shard_size long")
     drawn = drawn.withColumn("base", F.sum("n").over(Window.partitionBy("source_no").orderBy("shard")) - F.col("n"))
+    drawn = drawn.repartition(-(-n_slots // (SHARD_SLOTS * TASK_SHARDS)) or 1, "shard")
     slots = drawn.mapInPandas(_slots(n_blocks, seed), "shard long, slot long, source_no long, block long, turn long")
-    passages = slots.where(F.col("turn") < MOST_REPEATS).join(segments, ["source_no", "block"])
+    # Spark sizes the slots by the few rows they are made from, and would send all of them to every executor.
+    passages = slots.where(F.col("turn") < MOST_REPEATS).hint("merge").join(segments, ["source_no", "block"])
     return laid.select("row", "doc_id", "size", "source_size", "target"), passages.drop("source_no", "block")
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed together up to so many bytes, or one at a time if longer.
-STEP_BYTES = 2 << 20
+STEP_BYTES = 1 << 19
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)

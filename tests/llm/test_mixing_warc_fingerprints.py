@@ -41,6 +41,17 @@ def test_mix_comes_near_its_targets_and_repeats_exactly(docs):
     assert again == taken
 
 
+def test_slots_are_filled_by_many_tasks_and_never_broadcast(docs, monkeypatch):
+    weights = mixing.cycled_weights(docs)
+    monkeypatch.setattr(mixing, "TASK_SHARDS", 1)
+    monkeypatch.setattr(mixing, "SHARD_SLOTS", 500)
+    passages = mixing.mix(docs, weights, block_words=8)[1]
+    plan = passages._jdf.queryExecution().toString()
+    assert re.search(r"SortMergeJoin \[source_no#\d+L?, block#", plan) and not re.search(r"BroadcastHashJoin \[source_no#\d+L?, block#", plan)
+    assert int(re.search(r"Exchange hashpartitioning\(shard#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan)[1]) > 1
+    assert passages.count() > 0
+
+
 def test_mixed_documents_hold_parts_of_their_texts(docs):
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
     mixed = mixing.mixed_documents(docs, mixing.cycled_weights(docs))
