@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.features import summed, trigrams
+from cardwatch.llm.tokens import forget_encoders
 from cardwatch.session import materialize, ship_package
 from cardwatch.sources.tables import read_table
 
@@ -81,6 +82,7 @@ def identify(rows: DataFrame, text: Column, declared: Column, suffix: Column, ho
     n = len(names)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for batch in batches:
             logs = []
             for found in trigrams(batch["text"], BITS):

@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.files import child, new_file, one_task_each
 from cardwatch.llm.groups import in_groups
+from cardwatch.llm.tokens import forget_encoders
 from cardwatch.llm.words import words_of
 from cardwatch.session import materialize, run_dir, ship_package
 from cardwatch.sources.tables import read_table
 
 ANCHOR_WORDS = 5
-#: Text bytes that a stored block holds, or one longer text; a task needs some 15 times as much memory.
-BLOCK_BYTES = 12 << 20
+#: Text bytes that a stored block holds, or one longer text; a task needs some 30 times as much memory.
+BLOCK_BYTES = 6 << 20
 #: Text bytes for which one task compares the hashes.
 SLICE_BYTES = 24 << 20
 #: Stands for a null id, the smallest.
@@ -72,6 +73,7 @@ class _Block:
     """A block's texts and the hash of each window of ``length`` words, with its anchor and document."""
 
     def __init__(self, path: str, length: int):
+        forget_encoders()
         store, name = pafs.FileSystem.from_uri(path)
         self.table = pq.read_table(name, filesystem=store)
         ids = self.table["doc_id"].cast(pa.int64()).fill_null(NO_ID).to_numpy()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.components import Groups, components
 from cardwatch.llm.groups import in_groups
+from cardwatch.llm.tokens import forget_encoders
 from cardwatch.llm.words import mix64, words_of
 from cardwatch.session import materialize, ship_package
 from cardwatch.sources.tables import read_table
@@ -35,6 +36,7 @@ SMALL = 10
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     """Each text's distinct n-word shingles as sorted hashes; a shorter text is one shingle, one without words none."""
+    forget_encoders()
     for _, words in words_of(texts, lower=True):
         runs = words.runs(n)
         for a, b in zip(words.first[:-1], words.first[1:]):

@@ -105,5 +105,10 @@ class Encoder:
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
-    """The worker's encoder; it stays for later tasks."""
+    """The worker's encoder; it stays for later tasks, until other work calls ``forget_encoders``."""
     return Encoder(path)
+
+
+def forget_encoders() -> None:
+    """Free what this worker remembers of token ids, up to some 250 MB, for work that needs the memory and no tokens."""
+    encoder.cache_clear()

@@ -2,9 +2,12 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cardwatch.llm import components, repeats, shingle_sets, vectors
+from cardwatch.llm.tokens import default_tokenizer, encoder
 
 
 def reached(nodes, links):
@@ -86,6 +89,15 @@ def test_repeats_match_brute_force(spark, texts, monkeypatch, block_bytes):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string"), 13).count() == 0
 
 
+def test_text_steps_free_the_memory_of_token_ids(tmp_path):
+    path = str(tmp_path / "block.parquet")
+    pq.write_table(pa.table({"doc_id": [1], "text": ["a b c d e f g"]}), path)
+    for step in (lambda: list(shingle_sets.shingle_sets(pa.array(["a b c"]), 2)), lambda: repeats._Block(path, 6)):
+        encoder(default_tokenizer())("some words")
+        step()
+        assert encoder.cache_info().currsize == 0
+
+
 def test_near_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK", 20)
     rng = np.random.default_rng(4)
