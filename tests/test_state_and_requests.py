@@ -9,8 +9,9 @@ import random
 import pytest
 
 from cardwatch.functions.scalars import epoch_seconds
-from cardwatch.sources.requests import parse_requests
-from cardwatch.streaming.card_state import CardHistory, HISTORY_FEATURES, card_state_of, snapshot_features
+from cardwatch.sources.requests import parse_requests, valid_requests
+from cardwatch.streaming import card_state
+from cardwatch.streaming.card_state import CardHistory, HISTORY_FEATURES, card_state_of, features_by_state, snapshot_features
 
 T0 = dt.datetime(2020, 3, 2, 12, 0, 0)
 
@@ -165,3 +166,22 @@ def test_request_ingest_stream_equals_batch(spark, sf001):
     streamed = ingest_requests(spark, sf001).orderBy("request_id").collect()
     batch = valid_request_rows(spark, sf001).orderBy("request_id").collect()
     assert streamed == batch and len(batch) > 0
+
+
+def test_a_state_is_read_once_for_many_rows_of_its_card(spark, monkeypatch):
+    monkeypatch.setattr(card_state, "ROWS_AT_ONCE", 40)
+    schema = "trans_num string, cc_num long, trans_ts timestamp_ntz, amt double, category string"
+    rows = spark.createDataFrame([*_rows(300, seed=5), ("new", 9, T0, 1.0, "a")], schema)
+    state = card_state_of(spark.createDataFrame(_rows(60), schema))
+    one_by_one = snapshot_features(rows.withColumn("t", epoch_seconds("trans_ts")).join(state, "cc_num", "left"), ["trans_num"])
+    states = []
+    monkeypatch.setattr(card_state, "_answers", lambda asked, keep, real=card_state._answers: states.append(asked.count()) or real(asked, keep))
+    found = features_by_state(rows, state, ["trans_num"])
+    assert sorted(map(str, found.collect())) == sorted(map(str, one_by_one.collect()))
+    assert states[0] <= 12
+
+
+def test_a_filter_on_valid_requests_parses_each_body_once(spark, capsys):
+    valid_requests(parse_requests(spark.range(1).selectExpr("id AS request_id", "current_timestamp() AS received_at", "string(id) AS body"))).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0].lower()
+    assert plan.count("parse_json") + plan.count("parsejson") == 1
