@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.features import summed, trigrams
 from cardwatch.llm.tokens import forget_encoders
-from cardwatch.session import materialize, ship_package
+from cardwatch.session import materialize, ship_package, small_text_batches
 from cardwatch.sources.tables import read_table
 
 BITS = 14
@@ -76,6 +76,7 @@ def identify(rows: DataFrame, text: Column, declared: Column, suffix: Column, ho
     the others say, and is not kept.  Repeated rows count each.
     """
     ship_package(rows.sparkSession)
+    small_text_batches(rows.sparkSession)
     first = rows.columns[0]
     given = rows.select(F.col(first).alias("id"), text.alias("text"), F.lower(declared).alias("declared"), suffix.alias("suffix"), host.alias("host"), domain.alias("domain"))
     names, model = text_model(given)

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwatch.session import materialize, ship_package
+from cardwatch.session import materialize, ship_package, small_text_batches
 from cardwatch.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -99,6 +99,7 @@ def mix(docs: DataFrame, weights: dict, block_words: int = 64, seed: int = 0) ->
     small lists by source are held by the driver.  The same table gives the same mix.
     """
     ship_package(docs.sparkSession)
+    small_text_batches(docs.sparkSession)
     spark = docs.sparkSession
     sizes = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     sized = materialize(spark, sizes, "mixing_sizes")

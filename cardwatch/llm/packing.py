@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.llm.tokens import default_tokenizer, encoder
-from cardwatch.session import materialize, ship_package
+from cardwatch.session import materialize, ship_package, small_text_batches
 from cardwatch.sources.tables import read_table
 
 #: At most this part of a full sequence of any class stays empty.
@@ -107,6 +107,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) ->
     columns are not read; an empty table gives no pieces.
     """
     ship_package(docs.sparkSession)
+    small_text_batches(docs.sparkSession)
     spark = docs.sparkSession
     cut = _pieces(docs, tokenizer, end_id, capacity).withColumn("ids_crc32", F.crc32("ids"))
     pieces = materialize(spark, cut, "packing_pieces")

@@ -26,7 +26,7 @@ from cardwatch.llm.files import child, new_file, one_task_each
 from cardwatch.llm.groups import in_groups
 from cardwatch.llm.tokens import forget_encoders
 from cardwatch.llm.words import words_of
-from cardwatch.session import materialize, run_dir, ship_package
+from cardwatch.session import materialize, run_dir, ship_package, small_text_batches
 from cardwatch.sources.tables import read_table
 
 ANCHOR_WORDS = 5
@@ -158,6 +158,7 @@ def remove_repeats(docs: DataFrame, length: int) -> DataFrame:
     A null text has no words; a null id is the smallest; rows with equal ids don't remove each other's words.
     """
     ship_package(docs.sparkSession)
+    small_text_batches(docs.sparkSession)
     spark = docs.sparkSession
     docs = docs.drop("n_words", "n_removed", "kept")
     blocks = _stored(docs, run_dir(spark, "repeats"))

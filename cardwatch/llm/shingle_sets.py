@@ -21,7 +21,7 @@ from cardwatch.llm.components import Groups, components
 from cardwatch.llm.groups import in_groups
 from cardwatch.llm.tokens import forget_encoders
 from cardwatch.llm.words import mix64, words_of
-from cardwatch.session import materialize, ship_package
+from cardwatch.session import materialize, ship_package, small_text_batches
 from cardwatch.sources.tables import read_table
 
 #: Parts compared of a set; with more parts, a pair at the very threshold is missed once in 10^12.
@@ -147,6 +147,7 @@ def near_groups(docs: DataFrame, n: int, similarity: float, least_part: int = 1)
     threshold may be missed.
     """
     ship_package(docs.sparkSession)
+    small_text_batches(docs.sparkSession)
     spark = docs.sparkSession
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
