@@ -188,14 +188,17 @@ def fact_text(factor: F.Column) -> F.Column:
     )
 
 
-def factor_facts(top: DataFrame, rows: DataFrame) -> DataFrame:
-    """Top factors with their fact sentence, gathered per transaction in rank order."""
-    j = top.join(rows, "trans_num")
-    facts = j.select("trans_num", "rank", "factor", "value", "direction", fact_text(F.col("factor")).alias("fact"))
-    return facts.groupBy("trans_num").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("rank", "factor", "value", "direction", "fact"))),
-                    lambda s: s).alias("factors")
-    )
+def with_factor_facts(wide: DataFrame, n: int = 5, exclude_protected: bool = True) -> DataFrame:
+    """Rows with their top ``factors`` in rank order, each with direction and fact sentence.
+
+    Needs contributions and model features; all of it is worked out inside each row, without a shuffle.
+    """
+    facts = F.transform(ranked_factors(n, exclude_protected), lambda f, i: F.struct(
+        (i + 1).cast("int").alias("rank"), f["factor"].alias("factor"), f["value"].alias("value"),
+        F.when(f["value"] > 0, "toward fraud").otherwise("away from fraud").alias("direction"),
+        fact_text(f["factor"]).alias("fact"),
+    ))
+    return factor_values(wide).withColumn("factors", facts)
 
 
 def fallback_note_of(decided: DataFrame, max_reasons: int = 3) -> DataFrame:

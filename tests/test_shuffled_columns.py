@@ -1,6 +1,10 @@
 """What large jobs send between tasks: only what they use, and nothing that a row can work out alone."""
 
+from pyspark.sql import functions as F
+
+from cardwatch.models import explain
 from cardwatch.operators.history import card_history
+from cardwatch.plans.features import MODEL_FEATURES
 from cardwatch.sources.load import transactions
 
 
@@ -20,3 +24,13 @@ def test_history_sends_each_transaction_twice_and_adds_its_probes_there(spark):
     sent = next(i for i, line in enumerate(plan) if "RepartitionByExpression" in line)
     generated = [i for i, line in enumerate(plan) if "Generate inline" in line]
     assert generated[0] < sent < generated[1]
+
+
+def test_factors_and_facts_need_no_shuffle(spark):
+    numbers = [F.lit(float(i)).alias(f) for i, f in enumerate(MODEL_FEATURES) if f != "category"]
+    credits = [F.lit(float(f == "amt") - 2.0 * (f == "distance_km")).alias(f"c_{f}") for f in MODEL_FEATURES]
+    rows = explain.with_factor_facts(spark.range(3).select("id", F.lit("food").alias("category"), *numbers, *credits), n=2)
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    found = [(f["rank"], f["factor"], f["value"], f["direction"]) for f in rows.first()["factors"]]
+    assert found == [(1, "distance", -2.0, "away from fraud"), (2, "amount", 1.0, "toward fraud")]
+    assert rows.first()["factors"][0]["fact"] == "The merchant is 8 km from the card holder's home."
